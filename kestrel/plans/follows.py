@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import char_sum
 from kestrel.operators import graph as G
 from kestrel.operators.ranking import top_k
+from kestrel.operators.sketches import distinct_count_estimate
 from kestrel.session import work_path
 from kestrel.sinks.text import write_lines
 from kestrel.sources import tables
@@ -105,10 +106,9 @@ FROM v
 
 
 def approx_distinct_followers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct followers per followed handle."""
-    return edges.groupBy(F.col("dst").alias("name")).agg(
-        F.approx_count_distinct("src", rsd).cast("double").alias("followers_est")
-    )
+    """Estimated distinct followers per followed handle (sketched for hubs, exact for small sets)."""
+    est = distinct_count_estimate(edges.filter(F.col("src").isNotNull()), "dst", "src", "followers_est", rsd)
+    return est.withColumnRenamed("dst", "name")
 
 
 def mutual_follows(edges: DataFrame) -> DataFrame:

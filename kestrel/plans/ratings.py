@@ -20,6 +20,7 @@ from kestrel.functions.parsing import is_valid_rating
 from kestrel.functions.text import movie_genres
 from kestrel.operators.joins import join_small
 from kestrel.operators.ranking import share_of_total, top_k, top_k_per_group
+from kestrel.operators.sketches import distinct_count_estimate
 from kestrel.session import work_path
 from kestrel.sinks.text import write_lines
 from kestrel.sources import tables
@@ -568,10 +569,12 @@ SELECT occupation, genre, n, n / pairs AS share FROM r WHERE pos = 1
 
 
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact valid-rating count and a HyperLogLog++ estimate of distinct raters per movie."""
-    return valid_ratings(ratings).groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters_est"),
+    """Exact valid-rating count and an estimate of distinct raters per movie (sketched for large movies)."""
+    v = valid_ratings(ratings).select("movie_id", "user_id")
+    counts = v.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    est = distinct_count_estimate(v.filter(F.col("user_id").isNotNull()), "movie_id", "user_id", "raters_est", rsd)
+    return counts.join(est, "movie_id", "left").select(
+        "movie_id", "n_ratings", F.coalesce("raters_est", F.lit(0.0)).alias("raters_est")
     )
 
 
