@@ -17,11 +17,15 @@ not shuffled again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.iterate import Loop, cut_lineage, settle
 
+log = logging.getLogger(__name__)
+
 
 class CycleError(ValueError):
     """Raised when an algorithm defined only on acyclic graphs meets a cycle."""
@@ -225,19 +229,22 @@ def _restrict(pairs: DataFrame, vertices: DataFrame) -> DataFrame:
     )
 
 
-def _trim(vertices: DataFrame, pairs: DataFrame, found: list[DataFrame]) -> tuple[DataFrame, DataFrame, int]:
+def _trim(
+    vertices: DataFrame, n_vertices: int, pairs: DataFrame, found: list[DataFrame]
+) -> tuple[DataFrame, int, DataFrame]:
     """Repeatedly split off vertices with no in-edge or no out-edge: each is a component of its own."""
-    while True:
+    while n_vertices > 0:
         has_out = pairs.select(F.col("src").alias("id"))
         has_in = pairs.select(F.col("dst").alias("id"))
         keep, row = settle(vertices.join(has_out, "id", "left_semi").join(has_in, "id", "left_semi"))
         n_keep = row[0]
-        single, row = settle(vertices.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
-        if row[0] == 0:
-            return vertices, pairs, n_keep
-        found.append(single)
-        vertices = keep
+        if n_keep == n_vertices:
+            break
+        log.info("trim: %d single-vertex components split off, %d vertices left", n_vertices - n_keep, n_keep)
+        found.append(vertices.join(keep, "id", "left_anti").select("id", F.col("id").alias("component")))
+        vertices, n_vertices = keep, n_keep
         pairs = cut_lineage(_restrict(pairs, keep))
+    return vertices, n_vertices, pairs
 
 
 def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
@@ -253,15 +260,16 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """
     n_parts = _partitions(edges)
     found: list[DataFrame] = []
-    vertices = cut_lineage(vertices_of(edges).repartition(n_parts, "id"))
+    vertices, row = settle(vertices_of(edges).repartition(n_parts, "id"))
+    n_vertices = row[0]
     pairs = cut_lineage(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     budget = max_rounds
     while True:
-        vertices, pairs, n_left = _trim(vertices, pairs, found)
-        if n_left == 0:
+        vertices, n_vertices, pairs = _trim(vertices, n_vertices, pairs, found)
+        if n_vertices == 0:
             break
         # Forward: colour = smallest id that reaches the vertex.
-        colour, _ = settle(vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed")))
+        colour = vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed"))
         forward = Loop()
         while True:
             budget -= 1
@@ -279,39 +287,48 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
                 F.coalesce(F.col("offer") < F.col("colour"), F.lit(False)).alias("changed"),
             )
             colour, row = forward.step(new, F.count_if("changed"))
+            log.info("forward colouring: %d vertices changed colour", row[0])
             if row[0] == 0:
                 break
         # Backward: from each root, walk against edges that stay inside one colour.
-        colour = cut_lineage(colour)
+        c = cut_lineage(colour.select("id", "colour"))
         forward.release()
-        c = colour.select("id", "colour")
         same = cut_lineage(
             pairs.join(c.withColumnsRenamed({"id": "src", "colour": "c_src"}), "src")
             .join(c.withColumnsRenamed({"id": "dst", "colour": "c_dst"}), "dst")
             .filter(F.col("c_src") == F.col("c_dst"))
             .select("src", "dst", F.col("c_src").alias("colour"))
         )
-        member, _ = settle(c.filter(F.col("id") == F.col("colour")))
-        frontier = member
-        backward = Loop(keep=True)
+        # state: every vertex with its colour, whether the walk reached it, and whether that happened last round.
+        is_root = F.col("id") == F.col("colour")
+        state = c.select("id", "colour", is_root.alias("member"), is_root.alias("fresh"))
+        backward = Loop()
         while True:
             budget -= 1
             if budget < 0:
                 raise NotConvergedError("strong components exceeded the round limit")
             reached = (
-                same.join(frontier.withColumnRenamed("id", "dst"), ["dst", "colour"])
-                .select(F.col("src").alias("id"), "colour")
+                same.join(state.filter("fresh").select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
+                .select(F.col("src").alias("id"), F.lit(True).alias("hit"))
                 .distinct()
-                .join(member, "id", "left_anti")
             )
-            frontier, row = backward.step(reached)
+            new = state.join(reached, "id", "left").select(
+                "id",
+                "colour",
+                (F.col("member") | F.coalesce("hit", F.lit(False))).alias("member"),
+                (~F.col("member") & F.coalesce("hit", F.lit(False))).alias("fresh"),
+            )
+            state, row = backward.step(new, F.count_if("fresh"))
+            log.info("backward walk: %d vertices reached", row[0])
             if row[0] == 0:
                 break
-            member, _ = backward.step(member.unionByName(frontier))
-        done = cut_lineage(member.select("id", F.col("colour").alias("component")))
+        state = cut_lineage(state)
         backward.release()
-        found.append(done)
-        vertices = cut_lineage(vertices.join(done, "id", "left_anti"))
+        found.append(state.filter("member").select("id", F.col("colour").alias("component")))
+        vertices, row = settle(state.filter(~F.col("member")).select("id"))
+        n_vertices = row[0]
+        if n_vertices == 0:
+            break
         pairs = cut_lineage(_restrict(pairs, vertices))
     if not found:
         return edges.sparkSession.createDataFrame([], "id string, component string")
