@@ -87,17 +87,16 @@ def pagerank(
     converged = rounds is not None
     loop = Loop()
     for _ in range(limit):
-        sums = (
-            w.join(state.select(F.col("id").alias("src"), "rank"), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("rank")).alias("s"))
+        # Messages and the previous state meet in one aggregation keyed by vertex, so
+        # merging messages and updating the state cost a single shuffle.
+        messages = w.join(state.select(F.col("id").alias("src"), "rank"), "src").select(
+            F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("s"), F.lit(None).cast("double").alias("old")
         )
-        new = state.join(sums.withColumnRenamed("dst", "id"), "id", "left").select(
-            "id",
-            (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("__old"),
-        )
-        new = new.select("id", "rank", F.abs(F.col("rank") - F.col("__old")).alias("delta"))
+        previous = state.select("id", F.lit(0.0).alias("s"), F.col("rank").alias("old"))
+        merged = messages.unionByName(previous).groupBy("id").agg(F.sum("s").alias("s"), F.max("old").alias("old"))
+        new = merged.select(
+            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"), F.col("old")
+        ).select("id", "rank", F.abs(F.col("rank") - F.col("old")).alias("delta"))
         state, row = loop.step(new, F.max("delta"))
         max_delta = row[0]
         if rounds is None and (max_delta is None or max_delta <= tol):
@@ -151,8 +150,9 @@ def personalized_pagerank(
             .agg(F.sum(F.col("r") * F.col("w") * F.lit(alpha)).alias("r"))
             .withColumnRenamed("dst", "id")
         )
-        residual, row = loop.step(moved, F.count_if(F.col("r") > eps))
+        residual, row = loop.step(moved, F.count_if(F.col("r") > eps), F.count(F.lit(1)))
         n_active = row[0]
+        log.info("personalized PageRank round %d: %d entries, %d above threshold", rounds, row[1], n_active)
         settled.append(residual)
     mass = settled[0]
     for part in settled[1:]:
@@ -275,16 +275,16 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
             budget -= 1
             if budget < 0:
                 raise NotConvergedError("strong components exceeded the round limit")
-            offers = (
-                pairs.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src")
-                .groupBy("dst")
-                .agg(F.min("colour").alias("offer"))
-                .withColumnRenamed("dst", "id")
+            # Offers from vertices whose colour changed meet the current colours in one aggregation.
+            offers = pairs.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src").select(
+                F.col("dst").alias("id"), F.lit(None).cast("string").alias("old"), F.col("colour").alias("offer")
             )
-            new = colour.join(offers, "id", "left").select(
+            current = colour.select("id", F.col("colour").alias("old"), F.lit(None).cast("string").alias("offer"))
+            merged = offers.unionByName(current).groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer"))
+            new = merged.select(
                 "id",
-                F.least("colour", F.coalesce("offer", F.col("colour"))).alias("colour"),
-                F.coalesce(F.col("offer") < F.col("colour"), F.lit(False)).alias("changed"),
+                F.least("old", F.coalesce("offer", F.col("old"))).alias("colour"),
+                F.coalesce(F.col("offer") < F.col("old"), F.lit(False)).alias("changed"),
             )
             colour, row = forward.step(new, F.count_if("changed"))
             log.info("forward colouring: %d vertices changed colour", row[0])
