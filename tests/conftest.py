@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+# One BLAS thread: the exact linear solves in the graph tests share the process with the JVM.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+os.environ.setdefault("OMP_NUM_THREADS", "1")
+
 import datetime as dt
 import math
-import os
 import tempfile
 
 import duckdb
