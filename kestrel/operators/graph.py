@@ -9,10 +9,11 @@ is combined inside each task before the shuffle), and materialises the
 state every round.  Loop state is checkpointed every few rounds to keep
 plans short and recovery cheap.
 
-Edges are reduced to distinct (src, dst) pairs with a multiplicity first,
-and hash-partitioned by ``src`` once; state is partitioned by vertex id
-with the same partition count, so the edge side of the per-round join is
-not shuffled again.
+Edges are reduced to distinct (src, dst) pairs with a multiplicity first
+and checkpointed once.  Each round sends messages with one join and merges
+them with the previous state in a single aggregation keyed by vertex, so a
+round costs one shuffle of the (partially aggregated) messages; adaptive
+execution sizes the partitions from the data.
 """
 
 from __future__ import annotations
@@ -35,10 +36,6 @@ class NotConvergedError(RuntimeError):
     """Raised when an iteration reaches its round limit before its stopping rule holds."""
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def vertices_of(edges: DataFrame) -> DataFrame:
     """Distinct vertex ids (column ``id``) seen as ``src`` or ``dst``."""
     return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
@@ -59,7 +56,7 @@ def transition_edges(edges: DataFrame) -> DataFrame:
     pairs = edge_pairs(edges)
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out_deg"))
     w = pairs.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w"))
-    return cut_lineage(w.repartition(_partitions(edges), "src"))
+    return cut_lineage(w)
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -79,9 +76,8 @@ def pagerank(
     ``rounds`` rounds when given, otherwise until no rank moves more than
     ``tol`` (raising after ``max_rounds``).
     """
-    n_parts = _partitions(edges)
     w = transition_edges(edges)
-    state, row = settle(vertices_of(edges).repartition(n_parts, "id").select("id", F.lit(1.0).alias("rank")))
+    state, row = settle(vertices_of(edges).select("id", F.lit(1.0).alias("rank")))
     n_vertices = row[0]
     limit = rounds if rounds is not None else max_rounds
     converged = rounds is not None
@@ -129,10 +125,9 @@ def personalized_pagerank(
     ``eps``.  Scores are scaled to sum to 1 per source; only vertices a
     source reaches appear.  All sources run together in one set of jobs.
     """
-    n_parts = _partitions(edges)
     w = transition_edges(edges)
     residual, row = settle(
-        sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")).repartition(n_parts, "id"),
+        sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")),
         F.count_if(F.col("r") > eps),
     )
     settled = [residual]
@@ -179,14 +174,12 @@ def peel_depth(edges: DataFrame, cap: int | None = None) -> DataFrame:
     while vertices remain means the graph has a cycle, and
     :class:`CycleError` is raised.
     """
-    n_parts = _partitions(edges)
-    pairs = cut_lineage(edges.select("src", "dst").distinct().repartition(n_parts, "dst"))
+    pairs = cut_lineage(edges.select("src", "dst").distinct())
     out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("left"))
     state, row = settle(
         vertices_of(edges)
         .join(out_deg.withColumnRenamed("src", "id"), "id", "left")
-        .select("id", F.coalesce("left", F.lit(0)).cast("bigint").alias("left"), F.lit(None).cast("bigint").alias("depth"))
-        .repartition(n_parts, "id"),
+        .select("id", F.coalesce("left", F.lit(0)).cast("bigint").alias("left"), F.lit(None).cast("bigint").alias("depth")),
         F.count(F.lit(1)),
     )
     remaining = row[0]
@@ -258,9 +251,8 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     completion; :class:`NotConvergedError` is raised only if ``max_rounds``
     loop rounds in total are exceeded.
     """
-    n_parts = _partitions(edges)
     found: list[DataFrame] = []
-    vertices, row = settle(vertices_of(edges).repartition(n_parts, "id"))
+    vertices, row = settle(vertices_of(edges))
     n_vertices = row[0]
     pairs = cut_lineage(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     budget = max_rounds
