@@ -308,3 +308,30 @@ def tons_per_capita_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_mode_tons_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_mode_tons(tables.cfs_freight(spark, data_dir))
+
+
+def state_naics_tons(freight: DataFrame) -> DataFrame:
+    """Integer tonnage per state and industry code, with the industry's share of the state's total."""
+    by_naics = clean_state_freight(freight).groupBy("geo_id", "naics").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("tons").alias("total_tons")
+    )
+    state_total = by_naics.groupBy("geo_id").agg(F.sum("total_tons").alias("__state"))
+    return by_naics.join(state_total, "geo_id").select(
+        "geo_id", "naics", "n_rows", "total_tons",
+        F.try_divide(F.col("total_tons").cast("double"), F.col("__state").cast("double")).alias("share_of_state"),
+    )
+
+
+STATE_NAICS_TONS_SQL = """
+WITH t AS (SELECT geo_id, naics, count(*) AS n_rows, CAST(sum(CAST(tons AS BIGINT)) AS BIGINT) AS total_tons
+           FROM cfs_freight WHERE starts_with(geo_id, '0400000US') AND regexp_full_match(tons, '-?[0-9]+')
+           GROUP BY geo_id, naics)
+SELECT geo_id, naics, n_rows, total_tons,
+       CASE WHEN sum(total_tons) OVER (PARTITION BY geo_id) <> 0
+            THEN total_tons / sum(total_tons) OVER (PARTITION BY geo_id) END AS share_of_state
+FROM t
+"""
+
+
+def state_naics_tons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state_naics_tons(tables.cfs_freight(spark, data_dir))

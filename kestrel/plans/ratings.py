@@ -751,3 +751,57 @@ def approx_distinct_raters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_movie_median_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_movie_median_rating(tables.ratings(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- trends and affinities
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Valid-rating count and mean per movie and calendar month (UTC) of the rating time."""
+    month = F.date_format(F.timestamp_seconds("ts"), "yyyy-MM")
+    return valid_ratings(ratings).groupBy("movie_id", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")
+    )
+
+
+MOVIE_RATING_TREND_SQL = """
+SELECT movie_id, strftime(make_timestamp(ts * 1000000), '%Y-%m') AS month, count(*) AS n, avg(rating) AS mean_rating
+FROM ratings WHERE rating IN (1, 2, 3, 4, 5) GROUP BY ALL
+"""
+
+
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Each user's most-rated genre (ties by the smaller genre) and its share of the user's (rating, genre) pairs.
+
+    Ratings shrink to (user, movie) counts before the genre expansion, and the
+    best genre per user is a ``min_by`` aggregate, so no user's rows are sorted
+    in one place.
+    """
+    per_movie = valid_ratings(ratings).groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    genres = movie_genres(movies)
+    per_genre = join_small(per_movie, genres, "movie_id").groupBy("user_id", "genre").agg(F.sum("n").alias("n"))
+    return per_genre.groupBy("user_id").agg(
+        F.min_by(F.struct("genre", "n"), F.struct(-F.col("n"), F.col("genre"))).alias("__best"),
+        F.sum("n").alias("__pairs"),
+    ).select(
+        "user_id", F.col("__best.genre").alias("genre"), F.col("__best.n").alias("n"),
+        (F.col("__best.n") / F.col("__pairs")).alias("share"),
+    )
+
+
+USER_GENRE_AFFINITY_SQL = f"""
+WITH {_MOVIE_GENRES_SQL},
+c AS (SELECT r.user_id, mg.genre, count(*) AS n FROM ratings r JOIN mg USING (movie_id)
+      WHERE r.rating IN (1, 2, 3, 4, 5) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, genre) AS pos,
+             sum(n) OVER (PARTITION BY user_id) AS pairs FROM c)
+SELECT user_id, genre, n, n / pairs AS share FROM r WHERE pos = 1
+"""
+
+
+def movie_rating_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_rating_trend(tables.ratings(spark, data_dir))
+
+
+def user_genre_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_genre_affinity(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))

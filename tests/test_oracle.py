@@ -32,6 +32,9 @@ CASES = {
     "occupation_top_genre": (ratings.occupation_top_genre_job, ratings.OCCUPATION_TOP_GENRE_SQL, False),
     "controversial_movies": (ratings.controversial_movies_job, ratings.CONTROVERSIAL_MOVIES_SQL, True),
     "top_rated_movies": (ratings.top_rated_movies_job, ratings.TOP_RATED_MOVIES_SQL, True),
+    "movie_rating_trend": (ratings.movie_rating_trend_job, ratings.MOVIE_RATING_TREND_SQL, False),
+    "user_genre_affinity": (ratings.user_genre_affinity_job, ratings.USER_GENRE_AFFINITY_SQL, False),
+    "state_naics_tons": (census.state_naics_tons_job, census.STATE_NAICS_TONS_SQL, False),
     "occupation_rating_stats": (ratings.occupation_rating_stats_job, ratings.OCCUPATION_RATING_STATS_SQL, False),
     "clean_state_population": (census.clean_state_population_job, census.CLEAN_STATE_POPULATION_SQL, False),
     "clean_state_freight": (census.clean_state_freight_job, census.CLEAN_STATE_FREIGHT_SQL, False),
