@@ -15,8 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Rounds between reliable checkpoints of loop state.
-CHECKPOINT_EVERY = 4
+# Rounds between reliable checkpoints of loop state.  A round's state usually
+# appears twice in the next round's plan, so the plan description doubles with
+# every round that is only cached; a short interval keeps it small.
+CHECKPOINT_EVERY = 3
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,8 +54,8 @@ class Loop:
     when ``keep`` is set (for loops that combine every round's output at the end).
     """
 
-    def __init__(self, every: int = CHECKPOINT_EVERY, keep: bool = False):
-        self.every = every
+    def __init__(self, every: int | None = None, keep: bool = False):
+        self.every = CHECKPOINT_EVERY if every is None else every
         self.keep = keep
         self.rounds = 0
         self._held: list[DataFrame] = []
