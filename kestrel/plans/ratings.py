@@ -671,29 +671,30 @@ def ratings_validation_job(spark: SparkSession, data_dir: str, out: str | None =
 def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: str) -> DataFrame:
     """Merge newly computed current ratings into a table keyed by (user_id, movie_id).
 
-    The stored row is replaced when the new one is later (ts, then rating);
-    event counts add up.  The merged table is written to a new version folder
-    so that readers never see a half-written table; returns the new version.
+    The table is a folder of versions ``v=N``.  The stored row is replaced
+    when the new one is later (ts, then rating); event counts add up.  The
+    merge is written as the next version, so readers never see a
+    half-written table; returns the new version.  Versions are found through
+    Spark's partition discovery, so any file system Spark reads works.
     """
-    import os
+    from pyspark.errors import AnalysisException
 
-    versions = []
     try:
-        versions = sorted(p for p in os.listdir(table_path) if p.startswith("v="))
-    except FileNotFoundError:
-        pass
-    if versions:
-        old = spark.read.parquet(f"{table_path}/{versions[-1]}")
-        both = old.unionByName(current)
-        merged = both.groupBy("user_id", "movie_id").agg(
+        stored = spark.read.parquet(table_path)
+        latest = stored.agg(F.max("v")).first()[0]
+    except AnalysisException:
+        stored, latest = None, None
+    if latest is not None:
+        old = stored.filter(F.col("v") == latest).drop("v")
+        merged = old.unionByName(current).groupBy("user_id", "movie_id").agg(
             F.max(F.struct("ts", "rating")).alias("__best"), F.sum("n_events").alias("n_events")
         ).select(
             "user_id", "movie_id", F.col("__best.rating").alias("rating"), F.col("__best.ts").alias("ts"), "n_events"
         )
-        version = int(versions[-1][2:]) + 1
+        version = latest + 1
     else:
         merged, version = current, 1
-    target = f"{table_path}/v={version:06d}"
+    target = f"{table_path.rstrip('/')}/v={version}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 

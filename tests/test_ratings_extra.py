@@ -65,3 +65,17 @@ def test_bias_model_round_trip(spark, sf001, tmp_path):
     a = sorted(tuple(r) for r in model.predict(test).collect())
     b = sorted(tuple(r) for r in again.predict(test).collect())
     assert a == b
+
+
+def test_latest_ratings_merge_replaces_older_values(spark, tmp_path):
+    # Made-up rating events: a re-rating, a redelivery, and a later batch that overrides one pair.
+    first = spark.createDataFrame(
+        [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (1, 10, 4.0, 200), (2, 10, 5.0, 50), (2, 11, 3.5, 60)],
+        "user_id bigint, movie_id bigint, rating double, ts bigint",
+    )
+    second = spark.createDataFrame([(2, 10, 1.0, 70), (1, 10, 2.0, 150)], "user_id bigint, movie_id bigint, rating double, ts bigint")
+    table = str(tmp_path / "current")
+    v1 = ratings.merge_latest_ratings(spark, ratings.latest_user_ratings(first), table)
+    assert sorted(tuple(r) for r in v1.collect()) == [(1, 10, 4.0, 200, 3), (2, 10, 5.0, 50, 1)]
+    v2 = ratings.merge_latest_ratings(spark, ratings.latest_user_ratings(second), table)
+    assert sorted(tuple(r) for r in v2.collect()) == [(1, 10, 4.0, 200, 4), (2, 10, 1.0, 70, 2)]
