@@ -13,7 +13,7 @@ movie, which would put the hot movie in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.parsing import is_valid_rating
@@ -578,11 +578,19 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_movie_median_rating(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Exact valid-rating count and an approximate median (a stored value, rank error 1/accuracy)."""
-    return valid_ratings(ratings).groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("rating", 0.5, accuracy).alias("median_est"),
+def approx_movie_median_rating(ratings: DataFrame) -> DataFrame:
+    """Valid-rating count and median per movie.
+
+    Valid ratings take only five values, so each movie's ratings reduce to a
+    histogram of at most five counts (a partial aggregate, whatever the
+    movie's size).  The median is the value at position ceil(n / 2) of the
+    sorted ratings, read off the cumulative counts: exact, and a stored value.
+    """
+    hist = valid_ratings(ratings).groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("k"))
+    w = Window.partitionBy("movie_id").orderBy("rating").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.withColumn("cum", F.sum("k").over(w)).withColumn("n", F.sum("k").over(Window.partitionBy("movie_id")))
+    return cum.filter(F.col("cum") * 2 >= F.col("n")).groupBy("movie_id").agg(
+        F.first("n").alias("n"), F.min("rating").alias("median_est")
     )
 
 
