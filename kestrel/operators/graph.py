@@ -130,8 +130,12 @@ def personalized_pagerank(
         sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")),
         F.count_if(F.col("r") > eps),
     )
-    settled = [residual]
     n_active = row[0]
+    # Every residual entry adds its mass to the score where it sits.  Rounds
+    # are folded into a checkpointed running total every few rounds, so only a
+    # few rounds are ever held at once.
+    total = residual.select("source", "id", F.col("r").alias("p"))
+    pending: list[DataFrame] = []
     rounds = 0
     loop = Loop(keep=True)
     while n_active > 0:
@@ -148,17 +152,18 @@ def personalized_pagerank(
         residual, row = loop.step(moved, F.count_if(F.col("r") > eps), F.count(F.lit(1)))
         n_active = row[0]
         log.info("personalized PageRank round %d: %d entries, %d above threshold", rounds, row[1], n_active)
-        settled.append(residual)
-    mass = settled[0]
-    for part in settled[1:]:
-        mass = mass.unionByName(part)
-    scores = mass.groupBy("source", "id").agg(F.sum("r").alias("p"))
-    totals = scores.groupBy("source").agg(F.sum("p").alias("__t"))
-    result = cut_lineage(
-        scores.join(totals, "source").select("source", "id", (F.col("p") / F.col("__t")).alias("score"))
+        pending.append(residual.select("source", "id", F.col("r").alias("p")))
+        if len(pending) >= loop.every or n_active == 0:
+            merged = total
+            for part in pending:
+                merged = merged.unionByName(part)
+            total = cut_lineage(merged.groupBy("source", "id").agg(F.sum("p").alias("p")))
+            pending = []
+            loop.release()
+    totals = total.groupBy("source").agg(F.sum("p").alias("__t"))
+    return cut_lineage(
+        total.join(totals, "source").select("source", "id", (F.col("p") / F.col("__t")).alias("score"))
     )
-    loop.release()
-    return result
 
 
 # --------------------------------------------------------------------------- depth

@@ -9,7 +9,6 @@ aggregate with a partial phase, and the iterative algorithms in
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -277,9 +276,8 @@ def strong_component_sizes(labels: DataFrame) -> DataFrame:
 
 
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed edges (src, dst), persisted because every graph job reads them several times."""
-    e = parse_follow_lines(tables.follow_lines(spark, data_dir)).select("src", "dst")
-    return e.persist(StorageLevel.MEMORY_AND_DISK)
+    """Parsed edges (src, dst); the graph operators checkpoint what they derive from them."""
+    return parse_follow_lines(tables.follow_lines(spark, data_dir)).select("src", "dst")
 
 
 def parse_follow_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -80,7 +80,7 @@ def test_small_dimension_is_broadcast(spark, sf001):
 def test_dimension_over_the_bound_is_not_broadcast(spark, sf001):
     r = tables.ratings(spark, sf001)
     joined = join_small(r, tables.movies(spark, sf001).select("movie_id"), "movie_id", max_rows=10)
-    assert "BroadcastHashJoin" not in plan_of(joined) or "broadcast" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" not in joined._jdf.queryExecution().analyzed().toString()
 
 
 def test_top_k_plans_as_take_ordered(spark, sf001):
