@@ -9,6 +9,7 @@ aggregate with a partial phase, and the iterative algorithms in
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -280,6 +281,20 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_follow_lines(tables.follow_lines(spark, data_dir)).select("src", "dst")
 
 
+def _on_edges(spark: SparkSession, data_dir: str, op) -> DataFrame:
+    """Run ``op`` on the parsed edges, cached while it runs and released afterwards.
+
+    The iterative operators return checkpointed results, so releasing the
+    cache does not change them; anything lazy that still reads the edges
+    simply parses them again.
+    """
+    edges = _edges(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return op(edges)
+    finally:
+        edges.unpersist()
+
+
 def parse_follow_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parsed edges; malformed lines are written to a quarantine table."""
     edges, malformed = parse_follow_lines_split(tables.follow_lines(spark, data_dir))
@@ -317,57 +332,59 @@ def char_sum_id_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def influence_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return influence_depth(_edges(spark, data_dir))
+    return _on_edges(spark, data_dir, influence_depth)
 
 
 def influence_depth_capped_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return influence_depth_capped(_edges(spark, data_dir))
+    return _on_edges(spark, data_dir, influence_depth_capped)
 
 
 def follower_chain_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follower_chain_depth(_edges(spark, data_dir))
+    return _on_edges(spark, data_dir, follower_chain_depth)
 
 
 def user_pagerank_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """PageRank to tolerance 0.0001, saved as text lines."""
-    ranks = user_pagerank(_edges(spark, data_dir)).checkpoint()
+    ranks = _on_edges(spark, data_dir, user_pagerank)
     write_lines(ranks, out or work_path(spark, "user_pagerank"))
     return ranks
 
 
 def pagerank_fixed_rounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pagerank_fixed_rounds(_edges(spark, data_dir))
+    return _on_edges(spark, data_dir, pagerank_fixed_rounds)
 
 
 def top_pagerank_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_pagerank_users(_edges(spark, data_dir))
+    return _on_edges(spark, data_dir, top_pagerank_users)
 
 
 def personalized_rank_from_user_job(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Scores from ``source``, by default the most-followed handle."""
-    edges = _edges(spark, data_dir)
-    src = spark.createDataFrame([(source,)], "id string") if source else most_followed(edges)
-    return personalized_rank_from_user(edges, src)
+    def run(edges: DataFrame) -> DataFrame:
+        src = spark.createDataFrame([(source,)], "id string") if source else most_followed(edges)
+        return personalized_rank_from_user(edges, src)
+
+    return _on_edges(spark, data_dir, run)
 
 
 def recommend_user_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recommendations for every user, also saved as ``name|score`` text lines."""
-    rec = recommend_user(_edges(spark, data_dir)).checkpoint()
+    rec = _on_edges(spark, data_dir, lambda e: recommend_user(e).checkpoint())
     write_lines(rec, out or work_path(spark, "recommend_user"), cols=["name", "score"], sep="|")
     return rec
 
 
 def strong_component_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strong_component_labels(_edges(spark, data_dir))
+    return _on_edges(spark, data_dir, strong_component_labels)
 
 
 def strong_groups_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Member lists of the strong components, also saved as text lines."""
-    groups = strong_groups(strong_component_labels(_edges(spark, data_dir))).checkpoint()
+    groups = strong_groups(_on_edges(spark, data_dir, strong_component_labels)).checkpoint()
     lines = groups.select("component", F.array_join("members", ",").alias("members"), "size")
     write_lines(lines, out or work_path(spark, "strong_groups"))
     return groups
 
 
 def strong_component_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strong_component_sizes(strong_component_labels(_edges(spark, data_dir)))
+    return strong_component_sizes(_on_edges(spark, data_dir, strong_component_labels))
