@@ -12,10 +12,21 @@ def as_text(c: str | Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
-def to_lines(df: DataFrame, cols: list[str] | None = None, sep: str = "\t") -> DataFrame:
-    """One ``value`` line per row: the columns joined by ``sep``."""
+# Line styles: fields joined by the separator, a tuple "(a,b)", or a row "[a,b]".
+LINE_STYLES = ("plain", "tuple", "row")
+
+
+def to_lines(df: DataFrame, cols: list[str] | None = None, sep: str = "\t", style: str = "plain") -> DataFrame:
+    """One ``value`` line per row: the columns joined by ``sep``, optionally wrapped as a tuple or row."""
+    if style not in LINE_STYLES:
+        raise ValueError(f"style must be one of {LINE_STYLES}, got {style!r}")
     cols = cols or df.columns
-    return df.select(F.concat_ws(sep, *[as_text(c) for c in cols]).alias("value"))
+    joined = F.concat_ws(sep if style == "plain" else ",", *[as_text(c) for c in cols])
+    if style == "tuple":
+        joined = F.concat(F.lit("("), joined, F.lit(")"))
+    elif style == "row":
+        joined = F.concat(F.lit("["), joined, F.lit("]"))
+    return df.select(joined.alias("value"))
 
 
 def write_lines(
@@ -25,9 +36,10 @@ def write_lines(
     sep: str = "\t",
     compression: str | None = None,
     mode: str = "errorifexists",
+    style: str = "plain",
 ) -> None:
     """Write ``df`` as text lines; an existing output folder is refused by default."""
-    writer = to_lines(df, cols, sep).write.mode(mode)
+    writer = to_lines(df, cols, sep, style).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)

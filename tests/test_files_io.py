@@ -130,3 +130,14 @@ def test_read_delimited_double_colon(spark, tmp_path):
     path.write_text("1::10::5::100\n2::20::3::200\n")
     df = read_delimited(spark, str(path), "user_id bigint, movie_id bigint, rating double, ts bigint", "::")
     assert sorted(tuple(r) for r in df.collect()) == [(1, 10, 5.0, 100), (2, 20, 3.0, 200)]
+
+
+def test_line_styles(spark):
+    from kestrel.sinks.text import to_lines
+
+    df = spark.createDataFrame([("a", 1.5), ("b", None)], "k string, v double")
+    assert [r.value for r in to_lines(df).collect()] == ["a\t1.5", "b\t"]
+    assert [r.value for r in to_lines(df, style="tuple").collect()] == ["(a,1.5)", "(b,)"]
+    assert [r.value for r in to_lines(df, style="row").collect()] == ["[a,1.5]", "[b,]"]
+    with pytest.raises(ValueError):
+        to_lines(df, style="csv")
