@@ -295,9 +295,13 @@ def _on_edges(spark: SparkSession, data_dir: str, op) -> DataFrame:
         edges.unpersist()
 
 
-def parse_follow_lines_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Parsed edges; malformed lines are written to a quarantine table."""
+def parse_follow_lines_job(
+    spark: SparkSession, data_dir: str, out: str | None = None, on_malformed: str = "quarantine"
+) -> DataFrame:
+    """Parsed edges; malformed lines are written to a quarantine table, or fail the job with ``on_malformed='fail'``."""
     edges, malformed = parse_follow_lines_split(tables.follow_lines(spark, data_dir))
+    if on_malformed == "fail" and not malformed.isEmpty():
+        raise ValueError(f"{malformed.count()} malformed follow lines, for example line {malformed.first().line_id}")
     malformed.write.mode("errorifexists").parquet(f"{out or work_path(spark, 'parse_follow_lines')}/quarantine")
     return edges
 

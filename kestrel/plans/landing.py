@@ -192,9 +192,13 @@ def batch_files_job(spark: SparkSession, data_dir: str, n: int = 10, out: str |
 
 
 def parse_rating_files_job(
-    spark: SparkSession, data_dir: str, root: str = "/landing/ratings", out: str | None = None
+    spark: SparkSession, data_dir: str, root: str = "/landing/ratings", out: str | None = None,
+    on_malformed: str = "quarantine",
 ) -> DataFrame:
-    """Parsed rating lines; unparsed lines are written to a quarantine table."""
+    """Parsed rating lines; unparsed lines are written to a quarantine table (or fail the job with ``on_malformed='fail'``)."""
     parsed, quarantine = parse_rating_files_split(tables.landing_files(spark, data_dir), root)
+    if on_malformed == "fail" and not quarantine.isEmpty():
+        bad = quarantine.first()
+        raise ValueError(f"unparsable rating line {bad.path}:{bad.line_no}")
     quarantine.write.mode("errorifexists").parquet(f"{out or work_path(spark, 'parse_rating_files')}/quarantine")
     return parsed

@@ -141,3 +141,12 @@ def test_line_styles(spark):
     assert [r.value for r in to_lines(df, style="row").collect()] == ["[a,1.5]", "[b,]"]
     with pytest.raises(ValueError):
         to_lines(df, style="csv")
+
+
+def test_parsers_can_fail_on_malformed_input(spark, sf001):
+    from kestrel.plans import follows
+
+    with pytest.raises(ValueError):
+        landing.parse_rating_files_job(spark, sf001, on_malformed="fail")
+    with pytest.raises(ValueError):
+        follows.parse_follow_lines_job(spark, sf001, on_malformed="fail")
