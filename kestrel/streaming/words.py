@@ -11,8 +11,6 @@ exactly-once.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,7 +94,8 @@ def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a TCP text feed, shaped like the stored feed (arrival time stamped on receipt).
 
     The socket source cannot replay after a failure; use it for live feeds
-    only and the file stream for anything that must be exactly-once.
+    only and the file stream for anything that must be exactly-once.  Its
+    ``line_id`` is unique within a micro-batch only.
     """
     raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
     return raw.select(
@@ -132,17 +131,30 @@ def start_classify_words(
 
 
 def start_batch_folders(lines: DataFrame, out: str, checkpoint: str, trigger: dict = ONE_SECOND) -> StreamingQuery:
-    """Write each micro-batch's rendered words into its own folder named by time and batch id."""
+    """Write each micro-batch's rendered words into its own folder named by batch id and time.
+
+    The time in the name is the earliest arrival time in the batch, taken from
+    the data rather than the clock, so a batch replayed after a failure gets
+    the same folder and overwrites it instead of adding a second copy.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-        batch.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"), "line_id", "word", "first_parity", "length_parity",
-            classify_label("word").alias("line"),
-        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id:010d}-{stamp}")
+        batch.persist()
+        first = batch.agg(F.min("received_at")).first()[0]
+        if first is not None:
+            stamp = first.strftime("%Y%m%dT%H%M%S")
+            batch.select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), "line_id", "word", "first_parity", "length_parity",
+                classify_label("word").alias("line"),
+            ).write.mode("overwrite").parquet(f"{out}/batch={batch_id:010d}-{stamp}")
+        batch.unpersist()
 
+    timed_words = lines.select("line_id", "received_at", F.explode(tokens("value")).alias("word")).select(
+        "line_id", "received_at", "word",
+        first_parity("word").alias("first_parity"), length_parity("word").alias("length_parity"),
+    )
     return (
-        classify(lines).writeStream.foreachBatch(write_batch)
+        timed_words.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
