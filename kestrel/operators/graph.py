@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,11 +53,23 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
 
 
 def transition_edges(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) with ``w`` = parallel edges / out-degree of src, partitioned by src and materialised."""
+    """Distinct (src, dst) with ``w`` = parallel edges / out-degree of src, hash-partitioned by src and cached.
+
+    The edge table is the largest input of every round.  Cached with the
+    shuffle's hash partitioning on ``src``, it already satisfies the
+    per-round join on ``src``, so a round shuffles only the vertex state to
+    meet it (or broadcasts the state when that is small), never the edges.
+    A checkpoint would drop the partitioning, so the checkpointed edges are
+    repartitioned and cached; lost cache blocks are rebuilt from the
+    checkpoint files, and the short cached plan keeps each round's plan small.
+    """
     pairs = edge_pairs(edges)
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out_deg"))
     w = pairs.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w"))
-    return cut_lineage(w)
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    w = cut_lineage(w).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    w.count()
+    return w
 
 
 # --------------------------------------------------------------------------- PageRank
