@@ -52,6 +52,19 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
 
 
+def partitioned_on(df: DataFrame, key: str) -> DataFrame:
+    """``df`` checkpointed, then hash-partitioned on ``key`` with the shuffle partition count and cached.
+
+    A loop that joins this table on ``key`` every round then shuffles only
+    its other, changing side.  Lost cache blocks are rebuilt from the
+    checkpoint files.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cached = cut_lineage(df).repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
+
+
 def transition_edges(edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) with ``w`` = parallel edges / out-degree of src, hash-partitioned by src and cached.
 
@@ -66,10 +79,7 @@ def transition_edges(edges: DataFrame) -> DataFrame:
     pairs = edge_pairs(edges)
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out_deg"))
     w = pairs.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w"))
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    w = cut_lineage(w).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    w.count()
-    return w
+    return partitioned_on(w, "src")
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -192,7 +202,7 @@ def peel_depth(edges: DataFrame, cap: int | None = None) -> DataFrame:
     while vertices remain means the graph has a cycle, and
     :class:`CycleError` is raised.
     """
-    pairs = cut_lineage(edges.select("src", "dst").distinct())
+    pairs = partitioned_on(edges.select("src", "dst").distinct(), "dst")
     out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("left"))
     state, row = settle(
         vertices_of(edges)
@@ -221,12 +231,14 @@ def peel_depth(edges: DataFrame, cap: int | None = None) -> DataFrame:
         if row[0] == remaining:
             if cap is None:
                 loop.release()
+                pairs.unpersist()
                 raise CycleError("the graph has a cycle, so the longest path is unbounded")
             break
         remaining = row[0]
         k += 1
     result = cut_lineage(state.select("id", F.coalesce("depth", F.lit(cap)).cast("bigint").alias("depth")))
     loop.release()
+    pairs.unpersist()
     return result
 
 
@@ -280,13 +292,14 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
             break
         # Forward: colour = smallest id that reaches the vertex.
         colour = vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed"))
+        by_src = partitioned_on(pairs, "src")
         forward = Loop()
         while True:
             budget -= 1
             if budget < 0:
                 raise NotConvergedError("strong components exceeded the round limit")
             # Offers from vertices whose colour changed meet the current colours in one aggregation.
-            offers = pairs.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src").select(
+            offers = by_src.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src").select(
                 F.col("dst").alias("id"), F.lit(None).cast("string").alias("old"), F.col("colour").alias("offer")
             )
             current = colour.select("id", F.col("colour").alias("old"), F.lit(None).cast("string").alias("offer"))
@@ -303,6 +316,7 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
         # Backward: from each root, walk against edges that stay inside one colour.
         c = cut_lineage(colour.select("id", "colour"))
         forward.release()
+        by_src.unpersist()
         same = cut_lineage(
             pairs.join(c.withColumnsRenamed({"id": "src", "colour": "c_src"}), "src")
             .join(c.withColumnsRenamed({"id": "dst", "colour": "c_dst"}), "dst")
