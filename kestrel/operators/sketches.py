@@ -10,7 +10,13 @@ EXACT_BELOW = 1000
 
 
 def distinct_count_estimate(
-    df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+    df: DataFrame,
+    group: str,
+    value: str,
+    out: str,
+    rsd: float = 0.01,
+    exact_below: int = EXACT_BELOW,
+    extra: list | None = None,
 ) -> DataFrame:
     """Per ``group``: the number of distinct ``value`` as a double.
 
@@ -20,15 +26,22 @@ def distinct_count_estimate(
     Groups estimated below ``exact_below`` are then counted exactly from
     their distinct (group, value) pairs; for them a sketch's hash
     collisions would be a large relative error, and the exact pass is cheap
-    because it touches only small groups.
+    because it touches only small groups.  ``extra`` aggregates (for example
+    a row count) are computed in the same pass as the sketch.  NULL values
+    are not counted.
     """
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("__est"))
+    extra = extra or []
+    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("__est"), *extra)
     small = est.filter(F.col("__est") < exact_below).select(group)
     exact = (
         df.join(small, group, "left_semi")
+        .filter(F.col(value).isNotNull())
         .select(group, value)
         .distinct()
         .groupBy(group)
         .agg(F.count(F.lit(1)).cast("double").alias("__exact"))
     )
-    return est.join(exact, group, "left").select(group, F.coalesce("__exact", "__est").alias(out))
+    extra_cols = [c for c in est.columns if c not in (group, "__est")]
+    return est.join(exact, group, "left").select(
+        group, *extra_cols, F.coalesce("__exact", F.when(F.col("__est") < exact_below, F.lit(0.0)).otherwise(F.col("__est"))).alias(out)
+    )

@@ -107,7 +107,7 @@ FROM v
 
 def approx_distinct_followers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct followers per followed handle (sketched for hubs, exact for small sets)."""
-    est = distinct_count_estimate(edges.filter(F.col("src").isNotNull()), "dst", "src", "followers_est", rsd)
+    est = distinct_count_estimate(edges, "dst", "src", "followers_est", rsd)
     return est.withColumnRenamed("dst", "name")
 
 

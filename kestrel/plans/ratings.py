@@ -571,11 +571,9 @@ SELECT occupation, genre, n, n / pairs AS share FROM r WHERE pos = 1
 def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact valid-rating count and an estimate of distinct raters per movie (sketched for large movies)."""
     v = valid_ratings(ratings).select("movie_id", "user_id")
-    counts = v.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
-    est = distinct_count_estimate(v.filter(F.col("user_id").isNotNull()), "movie_id", "user_id", "raters_est", rsd)
-    return counts.join(est, "movie_id", "left").select(
-        "movie_id", "n_ratings", F.coalesce("raters_est", F.lit(0.0)).alias("raters_est")
-    )
+    return distinct_count_estimate(
+        v, "movie_id", "user_id", "raters_est", rsd, extra=[F.count(F.lit(1)).alias("n_ratings")]
+    ).select("movie_id", "n_ratings", "raters_est")
 
 
 def approx_movie_median_rating(ratings: DataFrame) -> DataFrame:
