@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.iterate import settle
+
 # Largest number of rows a side may have to be shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
@@ -19,13 +20,14 @@ def join_small(
 ) -> DataFrame:
     """Join ``large`` with ``small``, broadcasting ``small`` when it holds at most ``max_rows`` rows.
 
-    ``small`` is persisted and counted first, so the decision rests on its
-    real size rather than on an estimate, and the join reuses the persisted
-    rows.  Above the bound the join falls back to a shuffle join, where
-    adaptive execution splits skewed partitions.  ``how`` must keep ``large``
-    as the preserved or probing side (inner, left, left_semi, left_anti).
+    ``small`` is checkpointed and counted first, so the decision rests on its
+    real size rather than on an estimate, it is computed once, and no cache
+    stays behind.  Above the bound the join falls back to a shuffle join,
+    where adaptive execution splits skewed partitions.  ``how`` must keep
+    ``large`` as the preserved or probing side (inner, left, left_semi,
+    left_anti).
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
+    small, size = settle(small)
+    if size["n"] <= max_rows:
         return large.join(F.broadcast(small), on, how)
     return large.join(small, on, how)
