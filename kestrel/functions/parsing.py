@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain base-10 integer: digits with an optional leading minus sign.
-PLAIN_INT = r"^-?[0-9]+$"
+# A plain base-10 integer: digits with an optional leading minus sign.  (\z is the very end; $ would allow a final line break.)
+PLAIN_INT = r"^-?[0-9]+\z"
 # A plain decimal number: digits with an optional fraction, such as 12.5.
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 # A decimal with a fraction part (the integer case excluded).
-FRACTION_DECIMAL = r"^-?[0-9]+\.[0-9]+$"
+FRACTION_DECIMAL = r"^-?[0-9]+\.[0-9]+\z"
 # Suppression markers of the freight export.
 TON_MARKERS = ["S", "X", "Z", "D"]
 # Rating values accepted as valid stars.

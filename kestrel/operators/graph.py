@@ -128,6 +128,7 @@ def pagerank(
         "id", (F.col("rank") * F.lit(float(n_vertices)) / F.col("__t")).alias("rank")
     ))
     loop.release()
+    w.unpersist()
     return result
 
 
@@ -183,6 +184,7 @@ def personalized_pagerank(
             total = cut_lineage(merged.groupBy("source", "id").agg(F.sum("p").alias("p")))
             pending = []
             loop.release()
+    w.unpersist()
     totals = total.groupBy("source").agg(F.sum("p").alias("__t"))
     return cut_lineage(
         total.join(totals, "source").select("source", "id", (F.col("p") / F.col("__t")).alias("score"))
@@ -270,22 +272,20 @@ def _trim(
     return vertices, n_vertices, pairs
 
 
-def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def strong_components(edges: DataFrame) -> DataFrame:
     """Strongly connected components as (id, component), component = the smallest id in it.
 
     Each outer round: trim vertices that cannot lie on a cycle; propagate the
     smallest id forward along edges until stable (the colour of v is the
     smallest id that reaches v); then, inside each colour, walk backwards from
     the vertex whose id equals the colour.  The vertices reached form that
-    colour's component.  They are removed and the rest repeats.  Runs to
-    completion; :class:`NotConvergedError` is raised only if ``max_rounds``
-    loop rounds in total are exceeded.
+    colour's component.  They are removed and the rest repeats, until no
+    vertex is left.
     """
     found: list[DataFrame] = []
     vertices, row = settle(vertices_of(edges))
     n_vertices = row[0]
     pairs = cut_lineage(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    budget = max_rounds
     while True:
         vertices, n_vertices, pairs = _trim(vertices, n_vertices, pairs, found)
         if n_vertices == 0:
@@ -295,9 +295,6 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
         by_src = partitioned_on(pairs, "src")
         forward = Loop()
         while True:
-            budget -= 1
-            if budget < 0:
-                raise NotConvergedError("strong components exceeded the round limit")
             # Offers from vertices whose colour changed meet the current colours in one aggregation.
             offers = by_src.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src").select(
                 F.col("dst").alias("id"), F.lit(None).cast("string").alias("old"), F.col("colour").alias("offer")
@@ -328,9 +325,6 @@ def strong_components(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
         state = c.select("id", "colour", is_root.alias("member"), is_root.alias("fresh"))
         backward = Loop()
         while True:
-            budget -= 1
-            if budget < 0:
-                raise NotConvergedError("strong components exceeded the round limit")
             reached = (
                 same.join(state.filter("fresh").select(F.col("id").alias("dst"), "colour"), ["dst", "colour"])
                 .select(F.col("src").alias("id"), F.lit(True).alias("hit"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.iterate import cut_lineage
 from kestrel.operators.joins import join_small
 
 
@@ -62,11 +62,7 @@ def ordered_index(df: DataFrame, group_cols: list[str], order_cols: list[str], o
     """
     keys = group_cols + order_cols
     n_parts = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    ranged = (
-        df.repartitionByRange(n_parts, *keys)
-        .withColumn("__part", F.spark_partition_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    ranged = cut_lineage(df.repartitionByRange(n_parts, *keys).withColumn("__part", F.spark_partition_id()))
     slice_cols = ["__part", *group_cols]
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*slice_cols).orderBy(*order_cols))

@@ -1,47 +1,20 @@
-"""Approximate distinct counts that stay exact where a sketch would be coarse."""
+"""Approximate distinct counts from one mergeable sketch per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this estimate a group's distinct count is computed exactly.
-EXACT_BELOW = 1000
+# log2 of the number of sketch registers; 14 keeps the relative error near 1%.
+SKETCH_BITS = 14
 
 
-def distinct_count_estimate(
-    df: DataFrame,
-    group: str,
-    value: str,
-    out: str,
-    rsd: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-    extra: list | None = None,
-) -> DataFrame:
-    """Per ``group``: the number of distinct ``value`` as a double.
+def distinct_count_estimate(df: DataFrame, group: str, value: str, out: str, extra: list | None = None) -> DataFrame:
+    """Per ``group``: the number of distinct ``value`` as a double, NULLs not counted.
 
-    Every group first gets a HyperLogLog++ estimate, whose aggregation
-    buffer has a fixed size however many values a group holds, so a hub
-    with millions of members costs no more memory than a small group.
-    Groups estimated below ``exact_below`` are then counted exactly from
-    their distinct (group, value) pairs; for them a sketch's hash
-    collisions would be a large relative error, and the exact pass is cheap
-    because it touches only small groups.  ``extra`` aggregates (for example
-    a row count) are computed in the same pass as the sketch.  NULL values
-    are not counted.
+    A HyperLogLog sketch starts as a short list of values and only grows to
+    its full, fixed size in groups with many, so small groups stay cheap and
+    close to exact.  ``extra`` aggregates are computed in the same pass.
     """
-    extra = extra or []
-    est = df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias("__est"), *extra)
-    small = est.filter(F.col("__est") < exact_below).select(group)
-    exact = (
-        df.join(small, group, "left_semi")
-        .filter(F.col(value).isNotNull())
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).cast("double").alias("__exact"))
-    )
-    extra_cols = [c for c in est.columns if c not in (group, "__est")]
-    return est.join(exact, group, "left").select(
-        group, *extra_cols, F.coalesce("__exact", F.when(F.col("__est") < exact_below, F.lit(0.0)).otherwise(F.col("__est"))).alias(out)
-    )
+    sketched = df.groupBy(group).agg(F.hll_sketch_agg(value, SKETCH_BITS).alias("__sketch"), *(extra or []))
+    return sketched.withColumn(out, F.coalesce(F.hll_sketch_estimate("__sketch"), F.lit(0)).cast("double")).drop("__sketch")

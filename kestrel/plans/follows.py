@@ -105,9 +105,9 @@ FROM v
 """
 
 
-def approx_distinct_followers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct followers per followed handle (sketched for hubs, exact for small sets)."""
-    est = distinct_count_estimate(edges, "dst", "src", "followers_est", rsd)
+def approx_distinct_followers(edges: DataFrame) -> DataFrame:
+    """Estimated distinct followers per followed handle."""
+    est = distinct_count_estimate(edges, "dst", "src", "followers_est")
     return est.withColumnRenamed("dst", "name")
 
 

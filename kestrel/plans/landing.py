@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from kestrel.functions.parsing import PLAIN_INT
 from kestrel.functions.text import file_lines
 from kestrel.operators.ranking import ordered_index
+from kestrel.plans.ratings import lowest_rating
 from kestrel.session import work_path
+from kestrel.sinks.text import write_lines
 from kestrel.sources import tables
 
 
@@ -107,15 +109,18 @@ FROM d
 
 
 def write_batches(files: DataFrame, batches: DataFrame, out: str) -> None:
-    """Write the file lines partitioned by folder and batch; an existing output folder is refused."""
+    """Write the file lines partitioned by folder and batch; an existing output folder is refused.
+
+    Rows are first brought together by folder and batch, so each batch is
+    written by one task as one file.
+    """
     bodies = data_files(files).join(batches.select("file_id", "batch"), "file_id")
     lines = bodies.select(
         "folder", "batch", "path", F.posexplode(file_lines("body")).alias("pos", "value")
     ).select(
-        F.regexp_replace("folder", "/", "_").alias("folder"),
-        "batch", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value",
+        "folder", "batch", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value",
     )
-    lines.write.mode("errorifexists").partitionBy("folder", "batch").parquet(out)
+    lines.repartition("folder", "batch").write.mode("errorifexists").partitionBy("folder", "batch").parquet(out)
 
 
 # Rating line fields, in order, of a landed '::'-delimited rating file.
@@ -191,6 +196,14 @@ def batch_files_job(spark: SparkSession, data_dir: str, n: int = 10, out: str |
     return batches.select("path", "folder", "name", "batch")
 
 
+def lowest_rating_from_files_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Lowest rating per titled movie, straight from the '::' lines of all landed files; also written as text lines."""
+    parsed, _ = parse_rating_files_split(tables.landing_files(spark, data_dir), root="")
+    lowest = lowest_rating(parsed, tables.movies(spark, data_dir))
+    write_lines(lowest, out or work_path(spark, "lowest_rating_from_files"))
+    return lowest
+
+
 def parse_rating_files_job(
     spark: SparkSession, data_dir: str, root: str = "/landing/ratings", out: str | None = None,
     on_malformed: str = "quarantine",

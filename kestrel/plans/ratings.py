@@ -195,7 +195,9 @@ SELECT stddev_pop(rating) AS stddev FROM ratings WHERE rating IS NOT NULL HAVING
 
 def movie_rating_stddev(ratings: DataFrame) -> DataFrame:
     """Population standard deviation per movie of its non-NULL ratings."""
-    return rated(ratings).groupBy("movie_id").agg(F.stddev_pop("rating").alias("stddev"))
+    return rated(ratings).groupBy("movie_id").agg(
+        F.when(F.min("rating") == F.max("rating"), 0.0).otherwise(F.stddev_pop("rating")).alias("stddev")
+    )
 
 
 MOVIE_RATING_STDDEV_SQL = """
@@ -313,15 +315,19 @@ WHERE r.rating IS NULL OR r.rating NOT IN (1, 2, 3, 4, 5)
 def latest_user_ratings(ratings: DataFrame) -> DataFrame:
     """Current valid rating per (user, movie): greatest ts wins, then greatest rating.
 
-    ``max_by`` over a (ts, rating) struct is an ordinary aggregate with a
-    partial phase, so no pair's history is ever sorted in one place.
+    Valid ratings are whole numbers below 8, so time and rating fit one
+    integer whose maximum is found by a hash aggregate with a partial phase.
     """
-    v = valid_ratings(ratings)
-    return v.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct("ts", "rating")).alias("__best"),
-        F.count(F.lit(1)).alias("n_events"),
+    return _latest(valid_ratings(ratings).withColumn("n_events", F.lit(1).cast("bigint")))
+
+
+def _latest(events: DataFrame) -> DataFrame:
+    """The latest (ts, then rating) of each pair's events, with their ``n_events`` added up."""
+    return events.groupBy("user_id", "movie_id").agg(
+        F.max(F.col("ts") * 8 + F.col("rating").cast("bigint")).alias("__best"), F.sum("n_events").alias("n_events")
     ).select(
-        "user_id", "movie_id", F.col("__best.rating").alias("rating"), F.col("__best.ts").alias("ts"), "n_events"
+        "user_id", "movie_id", F.pmod("__best", F.lit(8)).cast("double").alias("rating"),
+        F.floor(F.col("__best") / 8).cast("bigint").alias("ts"), "n_events",
     )
 
 
@@ -490,19 +496,27 @@ FROM r JOIN movies m USING (movie_id) WHERE r.position <= 10
 # --------------------------------------------------------------------------- ratings x users
 
 
-def _rated_by_users(ratings: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
-    """Valid ratings joined to the given user attributes; ratings of unknown users drop out."""
-    return join_small(valid_ratings(ratings), users.select("user_id", *cols), "user_id")
+def _stats_by_user_attribute(ratings: DataFrame, users: DataFrame, cols: list[str]) -> DataFrame:
+    """Count, distinct raters, mean and population deviation of valid ratings per attributes of their users.
+
+    Ratings are added up per user before users are joined, so the join
+    handles one row per user.  Ratings of unknown users drop out.
+    """
+    r = F.col("rating")
+    per_user = valid_ratings(ratings).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(r).alias("__sum"), F.sum(r * r).alias("__squares")
+    )
+    return per_user.join(users.select("user_id", *cols), "user_id").groupBy(*cols).agg(
+        F.sum("__n").alias("n"), F.count(F.lit(1)).alias("n_users"), F.sum("__sum").alias("__sum"), F.sum("__squares").alias("__squares")
+    ).withColumn("mean_rating", F.col("__sum") / F.col("n")).withColumn(
+        "stddev", F.sqrt(F.greatest(F.lit(0.0), F.col("__squares") / F.col("n") - F.col("mean_rating") ** 2))
+    ).drop("__sum", "__squares")
 
 
 def demographic_rating_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Valid-rating count, mean and population deviation per normalised gender and age bracket."""
     u = users.select("user_id", F.upper(F.trim("gender")).alias("gender"), "age")
-    return _rated_by_users(ratings, u, ["gender", "age"]).groupBy("gender", "age").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("stddev"),
-    )
+    return _stats_by_user_attribute(ratings, u, ["gender", "age"]).select("gender", "age", "n", "mean_rating", "stddev")
 
 
 DEMOGRAPHIC_RATING_STATS_SQL = """
@@ -515,12 +529,7 @@ WHERE r.rating IN (1, 2, 3, 4, 5) GROUP BY ALL
 
 def occupation_rating_stats(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Valid-rating count, distinct raters, mean and population deviation per occupation."""
-    return _rated_by_users(ratings, users, ["occupation"]).groupBy("occupation").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("mean_rating"),
-        F.stddev_pop("rating").alias("stddev"),
-    )
+    return _stats_by_user_attribute(ratings, users, ["occupation"]).select("occupation", "n", "n_users", "mean_rating", "stddev")
 
 
 OCCUPATION_RATING_STATS_SQL = """
@@ -538,7 +547,7 @@ def occupation_top_genre(ratings: DataFrame, users: DataFrame, movies: DataFrame
     so the explode multiplies a small table, not the ratings.
     """
     per_movie = (
-        _rated_by_users(ratings, users, ["occupation"])
+        join_small(valid_ratings(ratings), users.select("user_id", "occupation"), "user_id")
         .groupBy("occupation", "movie_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -568,11 +577,11 @@ SELECT occupation, genre, n, n / pairs AS share FROM r WHERE pos = 1
 # --------------------------------------------------------------------------- approximate
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact valid-rating count and an estimate of distinct raters per movie (sketched for large movies)."""
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
+    """Exact valid-rating count and an estimate of distinct raters per movie."""
     v = valid_ratings(ratings).select("movie_id", "user_id")
     return distinct_count_estimate(
-        v, "movie_id", "user_id", "raters_est", rsd, extra=[F.count(F.lit(1)).alias("n_ratings")]
+        v, "movie_id", "user_id", "raters_est", extra=[F.count(F.lit(1)).alias("n_ratings")]
     ).select("movie_id", "n_ratings", "raters_est")
 
 
@@ -674,34 +683,36 @@ def ratings_validation_job(spark: SparkSession, data_dir: str, out: str | None =
     return spark.read.parquet(f"{base}/quarantine")
 
 
-def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: str) -> DataFrame:
+def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: str, load: str | None = None) -> DataFrame:
     """Merge newly computed current ratings into a table keyed by (user_id, movie_id).
 
-    The table is a folder of versions ``v=N``.  The stored row is replaced
-    when the new one is later (ts, then rating); event counts add up.  The
-    merge is written as the next version, so readers never see a
-    half-written table; returns the new version.  Versions are found through
-    Spark's partition discovery, so any file system Spark reads works.
+    The table is a folder of versions ``v=N/load=NAME``.  The stored row is
+    replaced when the new one is later (ts, then rating); event counts add up.
+    The merge is written as the next version, so readers never see a
+    half-written table; returns the newest version.  ``load`` names the input
+    (by default a fingerprint of ``current``): a load that the table holds
+    already changes nothing, so a job can be repeated safely.
     """
     from pyspark.errors import AnalysisException
 
+    if load is None:
+        row = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*current.columns).cast("decimal(38,0)"))).first()
+        load = f"{row[0]}x{row[1] or 0}"
+    columns = current.columns
     try:
-        stored = spark.read.parquet(table_path)
-        latest = stored.agg(F.max("v")).first()[0]
-    except AnalysisException:
-        stored, latest = None, None
-    if latest is not None:
-        old = stored.filter(F.col("v") == latest).drop("v")
-        merged = old.unionByName(current).groupBy("user_id", "movie_id").agg(
-            F.max(F.struct("ts", "rating")).alias("__best"), F.sum("n_events").alias("n_events")
-        ).select(
-            "user_id", "movie_id", F.col("__best.rating").alias("rating"), F.col("__best.ts").alias("ts"), "n_events"
-        )
-        version = latest + 1
-    else:
-        merged, version = current, 1
-    target = f"{table_path.rstrip('/')}/v={version}"
-    merged.write.mode("errorifexists").parquet(target)
+        stored = spark.read.option("basePath", table_path).parquet(table_path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        stored, version = None, 0
+    if stored is not None:
+        version = stored.agg(F.max("v")).first()[0]
+        newest = stored.filter(F.col("v") == version).select(*columns)
+        if not stored.filter(F.col("load").cast("string") == load).isEmpty():
+            return newest
+        current = _latest(newest.unionByName(current))
+    target = f"{table_path.rstrip('/')}/v={version + 1}/load={load}"
+    current.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

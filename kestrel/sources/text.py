@@ -28,9 +28,17 @@ def read_key_values(spark: SparkSession, path: str, sep: str = "\t") -> DataFram
     return split_key_value(read_lines(spark, path), sep)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: str, sep: str) -> DataFrame:
-    """Delimited records with no quoting; a multi-character ``sep`` such as '::' is allowed."""
-    return spark.read.csv(path, schema=schema, sep=sep, quote="", escape="", header=False)
+def read_delimited(
+    spark: SparkSession, path: str, schema: str, sep: str, encoding: str = "UTF-8", recursive: bool = False
+) -> DataFrame:
+    """Delimited records with no quoting; a multi-character ``sep`` such as '::' is allowed.
+
+    ``encoding`` may name an older character set such as ISO-8859-1, and
+    ``recursive`` also reads files in folders below ``path``.
+    """
+    return spark.read.csv(
+        path, schema=schema, sep=sep, quote="", escape="", header=False, encoding=encoding, recursiveFileLookup=recursive
+    )
 
 
 def read_sequence_file(spark: SparkSession, path: str, schema: str = "key string, value string") -> DataFrame:

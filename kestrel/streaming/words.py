@@ -81,13 +81,13 @@ def _classify_timed(lines: DataFrame) -> DataFrame:
 
 
 def read_line_stream(spark: SparkSession, data_dir: str, name: str = "stream_lines") -> DataFrame:
-    """The stored feed table as a replayable file stream (new files in the folder arrive as new batches)."""
-    return (
-        spark.readStream.schema(STREAM_LINES_SCHEMA)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    """The stored feed table as a replayable file stream (new files arrive as new batches).
+
+    The path is written as a pattern, which matches the table whether it is a
+    single file or a folder of part files.  All files that are there arrive
+    together, so their order cannot make the watermark pass over lines.
+    """
+    return spark.readStream.schema(STREAM_LINES_SCHEMA).parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def read_socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -203,13 +203,15 @@ def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    """Let a query work off everything that its source holds, then stop it."""
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def classify_words_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     """Run the streaming classification over the stored feed and return every word row written."""
     base = out or work_path(spark, "classify_words")
@@ -225,7 +227,7 @@ def classify_words_batch_job(spark: SparkSession, data_dir: str, out: str | None
 
 
 def stream_batch_folders_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     base = out or work_path(spark, "stream_batch_folders")
     _run(start_batch_folders(read_line_stream(spark, data_dir), f"{base}/batches", f"{base}/_checkpoint", trigger))
@@ -236,7 +238,7 @@ def stream_batch_folders_job(
 
 
 def stream_class_counts_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     base = out or work_path(spark, "stream_class_counts")
     _run(start_class_counts(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
@@ -244,7 +246,7 @@ def stream_class_counts_job(
 
 
 def stream_class_counts_per_minute_job(
-    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = AVAILABLE_NOW
+    spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     base = out or work_path(spark, "stream_class_counts_per_minute")
     _run(start_class_counts_per_minute(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))

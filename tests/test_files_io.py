@@ -150,3 +150,13 @@ def test_parsers_can_fail_on_malformed_input(spark, sf001):
         landing.parse_rating_files_job(spark, sf001, on_malformed="fail")
     with pytest.raises(ValueError):
         follows.parse_follow_lines_job(spark, sf001, on_malformed="fail")
+
+
+def test_folders_that_differ_in_slashes_stay_apart(spark, tmp_path):
+    # Made-up listing: joined with underscores, both folders would have one name.
+    files = spark.createDataFrame(
+        [(i, f, f"part-{i}", 2, "x\n") for i, f in enumerate(["/l/a_b", "/l/a/b", "/l/a/b"])], "file_id long, folder string, name string, length long, body string"
+    )
+    landing.write_batches(files, landing.batch_files(files, 1), str(tmp_path / "out"))
+    got = spark.read.parquet(str(tmp_path / "out")).groupBy("folder").count().collect()
+    assert {r["folder"]: r["count"] for r in got} == {"/l/a_b": 1, "/l/a/b": 2}

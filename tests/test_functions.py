@@ -95,3 +95,8 @@ def test_follow_line_parsing(spark):
     report = follows.edge_quality_report(lines).first()
     assert (report.n_lines, report.n_na, report.n_malformed, report.n_edges) == (8, 1, 4, 3)
     assert (report.n_self_loops, report.n_repeated, report.n_vertices) == (1, 1, 3)
+
+
+def test_numbers_end_where_the_text_ends(spark):
+    rows = spark.createDataFrame([("4",), ("4\n",), ("4\r",)], "v string")
+    assert [r.n for r in rows.select(plain_int("v").alias("n")).collect()] == [4, None, None]

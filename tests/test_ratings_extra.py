@@ -8,6 +8,7 @@ import pytest
 
 from kestrel.plans import bias_model, ratings
 from kestrel.sources import tables
+from kestrel.sources.text import read_delimited
 
 VALID = {1.0, 2.0, 3.0, 4.0, 5.0}
 
@@ -79,3 +80,35 @@ def test_latest_ratings_merge_replaces_older_values(spark, tmp_path):
     assert sorted(tuple(r) for r in v1.collect()) == [(1, 10, 4.0, 200, 3), (2, 10, 5.0, 50, 1)]
     v2 = ratings.merge_latest_ratings(spark, ratings.latest_user_ratings(second), table)
     assert sorted(tuple(r) for r in v2.collect()) == [(1, 10, 4.0, 200, 4), (2, 10, 1.0, 70, 2)]
+
+
+def test_repeated_merge_changes_nothing(spark, sf001, tmp_path):
+    table = str(tmp_path / "current")
+    runs = [sorted(tuple(r) for r in ratings.latest_user_ratings_job(spark, sf001, table).collect()) for _ in range(2)]
+    assert runs[0] == runs[1]
+    plan = ratings.latest_user_ratings(tables.ratings(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
+def test_equal_ratings_have_no_deviation(spark):
+    rows = spark.createDataFrame([(1, 4.1)] * 700, "movie_id bigint, rating double")
+    assert ratings.movie_rating_stddev(rows).first()["stddev"] == 0.0
+
+
+@pytest.mark.parametrize("n", [13, 999, 60_000])
+def test_distinct_estimates_small_and_large(spark, n):
+    from kestrel.operators.sketches import distinct_count_estimate
+
+    rows = spark.range(3 * n).selectExpr("1 AS k", f"id % {n} AS v")
+    assert distinct_count_estimate(rows, "k", "v", "est").first()["est"] == pytest.approx(n, rel=0.05)
+
+
+def test_lowest_rating_from_nested_raw_files(spark, tmp_path):
+    # Made-up rating and movie files in the '::' layout, the titles in Latin-1.
+    for folder, lines in (("a", "1::10::4::5\n2::10::2::6\n"), ("a/b", "3::11::5::7\n")):
+        (tmp_path / "ratings" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "ratings" / folder / "part.dat").write_text(lines)
+    (tmp_path / "movies.dat").write_bytes("10::Amélie::Drama\n11::Brazil::Comedy\n".encode("latin-1"))
+    raw = read_delimited(spark, str(tmp_path / "ratings"), "user_id long, movie_id long, rating double, ts long", "::", recursive=True)
+    titles = read_delimited(spark, str(tmp_path / "movies.dat"), "movie_id long, title string, genres string", "::", encoding="ISO-8859-1")
+    assert [tuple(r) for r in ratings.lowest_rating(raw, titles).collect()] == [(11, "Brazil", 5.0), (10, "Amélie", 2.0)]

@@ -86,3 +86,17 @@ def test_batch_folders_hold_every_word_once(spark, sf001, tmp_path):
     cols = ["line_id", "word", "first_parity", "length_parity"]
     assert as_counter(got, cols) == as_counter(batch_words(spark, sf001), cols)
     assert got.select("folder").distinct().count() >= 1
+
+
+def test_one_second_batches_over_a_folder_table_in_reverse_time_order(spark, sf001, tmp_path):
+    from kestrel.sources import tables
+
+    lines = pq.read_table(os.path.join(sf001, "stream_lines.parquet")).sort_by([("received_at", "descending")])
+    folder = tmp_path / "stream_lines.parquet"
+    folder.mkdir()
+    third = -(-lines.num_rows // 3)
+    for i in range(3):
+        pq.write_table(lines.slice(i * third, third), folder / f"part-{i}.parquet")
+    cols = ["window_start", "first_parity", "length_parity", "n"]
+    expected = as_counter(words.class_counts_per_minute(words._classify_timed(tables.stream_lines(spark, sf001))), cols)
+    assert as_counter(words.stream_class_counts_per_minute_job(spark, str(tmp_path)), cols) == expected
