@@ -30,7 +30,7 @@ from kestrel.operators.joins import join_small
 from kestrel.session import checkpoint_root
 
 LENGTH = 400
-ANCHOR_BYTES = 128
+ANCHOR_BYTES = 64
 # Windows of one text that are handled at a time, so that positions fit the low bits of a key.
 BLOCK = 1 << 22
 _PLACE = np.uint64((1 << 23) - 1)
