@@ -8,9 +8,9 @@ makes this several times faster than encoding every text anew.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Bytes of remembered words and ids in one worker, before it starts afresh.
@@ -30,7 +30,8 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def encode_whole(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers."""
-    return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    encoded = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
 
 
 class WordEncoder:
