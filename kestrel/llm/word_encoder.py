@@ -14,7 +14,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 # Bytes of remembered words and ids in one worker, before it starts afresh.
-MEMORY_BYTES = 160_000_000
+MEMORY_BYTES = 350_000_000
 # Python splits at these characters, but tokenizers count them as symbols.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
