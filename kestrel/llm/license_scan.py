@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.iterate import cut_lineage
@@ -70,36 +70,46 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     rows = files.filter(F.col(path_col).isNotNull()).select(F.col(path_col).alias("path"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lines = F.filter(F.split("text", "\n"), _speaks_of_licences)
     notices = rows.select("path", F.when(F.col("path").rlike(LICENSE_FILE), F.col("text")).when(_speaks_of_licences(F.col("text")), F.array_join(lines, "\n")).alias("notice")).filter("notice != ''")
-    counted = cut_lineage(notices.select("path", F.explode(_words(F.col("notice"))).alias("word")).groupBy("path", "word").agg(F.count("*").alias("n")))
 
-    templates = spark.createDataFrame([(i, name, notice) for i, (name, notice) in enumerate(TEMPLATES)], "template int, license string, notice string")
-    in_templates = templates.select("template", "license", F.explode(_words(F.col("notice"))).alias("word")).groupBy("template", "license", "word").agg(F.count("*").alias("n"))
+    templates = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("template"), F.lit(notice).alias("notice")) for i, (_, notice) in enumerate(TEMPLATES)
+    ])))
+    in_templates = templates.select("template", F.explode(_words(F.col("notice"))).alias("word")).groupBy("template", "word").agg(F.count("*").alias("n"))
+    # Only words that templates use say something about a licence, so other words of a notice don't count.
+    vocabulary = [r.word for r in in_templates.select("word").distinct().collect()]
+    counted = cut_lineage(
+        notices.select("path", F.explode(_words(F.col("notice"))).alias("word")).filter(F.col("word").isin(vocabulary))
+        .groupBy("path", "word").agg(F.count("*").alias("n"))
+    )
     n_notices = counted.agg(F.count_distinct("path")).first()[0]
-    vocabulary = in_templates.select("word").distinct()
-    rarity = vocabulary.join(counted.join(F.broadcast(vocabulary), "word").groupBy("word").agg(F.count("*").alias("files")), "word", "left").select(
-        "word", (1 + F.log((1 + F.lit(n_notices)) / (1 + F.coalesce("files", F.lit(0))))).alias("rarity")
+    files_with = counted.groupBy("word").agg(F.count("*").alias("files"))
+    weighted = in_templates.join(files_with, "word", "left").withColumn(
+        "rarity", 1 + F.log((1 + F.lit(n_notices)) / (1 + F.coalesce("files", F.lit(0))))
     )
-    weighted = cut_lineage(in_templates.join(rarity, "word").select("template", "license", "word", (F.col("n") * F.col("rarity")).alias("weight"), "rarity"))
-    lengths = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    weighted = weighted.join(lengths, "template").select("template", "license", "word", (F.col("weight") / F.col("length")).alias("weight"))
-
-    # Only words that templates use say something about a licence, so other words of a notice don't count.
-    tf = counted.join(F.broadcast(rarity), "word").select("path", "word", (F.col("n") * F.col("rarity")).alias("tf"))
-    norms = tf.groupBy("path").agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("norm"))
-    cosines = tf.join(F.broadcast(weighted), "word").groupBy("path", "template", "license").agg(F.sum(F.col("tf") * F.col("weight")).alias("dot"))
-    best = F.struct((-F.round(F.col("dot") / F.col("norm"), 9)).alias("distance"), "license")
+    length = F.sqrt(F.sum((F.col("n") * F.col("rarity")) ** 2).over(Window.partitionBy("template")))
+    # One row for each word of the vocabulary, with its weight in every template.
+    numbers = [str(i) for i in range(len(TEMPLATES))]
+    by_word = weighted.withColumn("weight", F.col("n") * F.col("rarity") / length).groupBy("word", "rarity").pivot(
+        "template", list(range(len(TEMPLATES)))
+    ).agg(F.sum("weight"))
+
+    tf = counted.join(F.broadcast(by_word), "word").withColumn("tf", F.col("n") * F.col("rarity"))
+    products = tf.groupBy("path").agg(F.sqrt(F.sum(F.col("tf") ** 2)).alias("norm"), *[F.sum(F.col("tf") * F.col(i)).alias(i) for i in numbers])
+    best = F.array_min(F.array(*[
+        F.struct((-F.round(F.coalesce(i, F.lit(0.0)) / F.col("norm"), 9)).alias("distance"), F.lit(name).alias("license"))
+        for i, (name, _) in zip(numbers, TEMPLATES)
+    ]))
     own = cut_lineage(
-        cosines.join(norms, "path").groupBy("path").agg(F.min(best).alias("best"))
+        products.select("path", best.alias("best"))
         .select("path", F.col("best.license").alias("license"), (-F.col("best.distance")).alias("similarity")).filter(F.col("similarity") >= least_cosine)
     )
 
     of_folder = own.filter(F.col("path").rlike(LICENSE_FILE)).select(
         F.element_at(_folders(F.col("path")), -1).alias("folder"), F.struct("license", F.col("path").alias("found_in"), "similarity").alias("stated")
     ).groupBy("folder").agg(F.min("stated").alias("stated"))
-    paths = rows.select("path").distinct()
-    above = paths.join(own, "path", "left_anti").select("path", F.posexplode(_folders(F.col("path"))).alias("depth", "folder"))
-    inherited = join_small(above, of_folder, "folder").groupBy("path").agg(F.max(F.struct("depth", "stated")).alias("nearest"))
-    found = own.select("path", "license", "similarity", F.col("path").alias("found_in")).unionByName(
+    above = rows.select("path").distinct().join(own, "path", "left_anti").select("path", F.posexplode(_folders(F.col("path"))).alias("depth", "folder"))
+    nearest = F.max(F.when(F.col("stated").isNotNull(), F.struct("depth", "stated"))).alias("nearest")
+    inherited = join_small(above, of_folder, "folder", "left").groupBy("path").agg(nearest)
+    return own.select("path", "license", "similarity", F.col("path").alias("found_in")).unionByName(
         inherited.select("path", "nearest.stated.license", "nearest.stated.similarity", "nearest.stated.found_in")
-    )
-    return paths.join(found, "path", "left").withColumnRenamed("path", path_col)
+    ).withColumnRenamed("path", path_col)
