@@ -66,6 +66,16 @@ def stretches(data: np.ndarray, length: int = LENGTH, anchor_bytes: int = ANCHOR
     return anchor.view(np.int64), content.view(np.int64), first, count
 
 
+def _fold_repeats(anchor: np.ndarray, content: np.ndarray, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same stretches with equal neighbours as one, and how often each follows itself.
+
+    A short phrase that is repeated over and over gives one stretch for each repeat.
+    """
+    same = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1]) & (count[1:] == count[:-1])
+    kept = np.flatnonzero(np.r_[True, ~same][: len(anchor)])
+    return anchor[kept], content[kept], first[kept], count[kept], np.diff(np.r_[kept, len(anchor)])
+
+
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
     """The rank of each position in the order of the ``depth`` bytes that begin there (depth 8 or more).
 
@@ -140,22 +150,23 @@ def repeated_windows(rows: DataFrame, length: int = LENGTH, keep_first: bool = F
 
     def find(batches):
         for batch in small_batches(batches):
-            found = [stretches(np.frombuffer(d, np.uint8), length) for d in batch.column(1).to_pylist()]
+            found = [_fold_repeats(*stretches(np.frombuffer(d, np.uint8), length)) for d in batch.column(1).to_pylist()]
             ids = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(ids)), *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "anchor", "content", "first", "windows"]
+                [batch.column(0).take(pa.array(ids)), *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "anchor", "content", "first", "windows", "times"]
             )
 
-    all_stretches = rows.mapInArrow(find, f"id {kind}, anchor long, content long, first long, windows long")
-    twice = all_stretches.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
+    all_stretches = rows.mapInArrow(find, f"id {kind}, anchor long, content long, first long, windows long, times long")
+    twice = all_stretches.groupBy("anchor").agg(F.sum("times").alias("n")).filter("n > 1").select("anchor")
     candidates = cut_lineage(join_small(all_stretches, twice, "anchor", "left_semi"))
     contents = cut_lineage(
-        candidates.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "windows")).alias("one"))
+        candidates.groupBy("anchor", "content").agg(F.sum("times").alias("n"), F.min(F.struct("id", "first", "windows")).alias("one"))
+    )
+    # The very first of equal stretches stays if asked for, but not those that follow it at once.
+    stays = (F.struct("id", "first") == F.struct("one.id", "one.first")).cast("long") if keep_first else F.lit(0).cast("long")
+    whole = candidates.join(contents.filter("n > 1"), ["anchor", "content"]).withColumn("stays", stays).filter("times > stays").select(
+        "id", (F.col("first") + F.col("stays") * F.col("windows")).alias("first"), (F.col("windows") * (F.col("times") - F.col("stays"))).alias("windows")
     )
-    copies = candidates.join(contents.filter("n > 1"), ["anchor", "content"])
-    if keep_first:
-        copies = copies.filter(F.struct(candidates["id"], candidates["first"]) != F.struct("one.id", "one.first"))
-    whole = copies.select("id", "first", "windows")
 
     several = contents.groupBy("anchor").agg(F.count("*").alias("different")).filter("different > 1")
     parts = contents.join(several, "anchor").select("one.id", F.struct("anchor", "one.first", "one.windows", (F.col("different") > sorted_stretches).alias("many")).alias("part"))

@@ -105,7 +105,7 @@ def brute_force_kept(texts: list[bytes], length: int, keep_first: bool) -> list[
 @pytest.mark.parametrize("sorted_stretches", [2, 3000])
 def test_repeated_passages_against_brute_force(spark, monkeypatch, keep_first, sorted_stretches):
     passage = prose(99, 90)
-    texts = [prose(i, 80) + passage[i % 7 :] + prose(i + 50, 60) for i in range(12)] + [prose(1, 40), "", prose(5, 300), prose(5, 300), "ab" * 600, None]
+    texts = [prose(i, 80) + passage[i % 7 :] + prose(i + 50, 60) for i in range(12)] + [prose(1, 40), "", prose(5, 300), prose(5, 300), "ab" * 600, None, "one phrase, " * 90 + prose(7, 60), prose(8, 20) + "one phrase, " * 70]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     monkeypatch.setattr(repeated_passages.repeated_windows, "__defaults__", (400, False, sorted_stretches))
     rows = repeated_passages.remove_repeated_passages(docs, keep_first=keep_first).orderBy("doc_id").collect()
