@@ -19,7 +19,10 @@ execution sizes the partitions from the data.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,11 @@ from kestrel.operators.iterate import Loop, cut_lineage, settle
 
 log = logging.getLogger(__name__)
 
+# Distinct edges that may be shipped to every executor, about 50 MB with their ends' names.
+HELD_PAIRS = 1_000_000
+# Values that a task works on at a time (8 bytes each), while it follows the mass of its sources.
+HELD_VALUES = 4_000_000
+
 
 class CycleError(ValueError):
     """Raised when an algorithm defined only on acyclic graphs meets a cycle."""
@@ -132,58 +140,41 @@ def pagerank(
     return result
 
 
-def personalized_pagerank(
-    edges: DataFrame,
-    sources: DataFrame,
-    alpha: float = 0.85,
-    eps: float = 1e-5,
-    max_rounds: int = 1000,
-) -> DataFrame:
+def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0.85, tol: float = 1e-5) -> DataFrame:
     """Personalized PageRank from every vertex in ``sources`` (column ``id``), as (source, id, score).
 
-    Solves p(v) = [v = source] + alpha * sum over u->v of p(u) * w(u, v) by
-    sparse power iteration: each round moves only the newly arrived mass
-    (the residual) one step along the edges, and only residual entries
-    larger than ``eps`` are moved on.  Smaller ones are settled where they
-    are, so state stays sparse and the run stops once no residual exceeds
-    ``eps``.  Scores are scaled to sum to 1 per source; only vertices a
-    source reaches appear.  All sources run together in one set of jobs.
+    Solves p(v) = [v = source] + alpha * sum over u->v of p(u) * w(u, v).
+    Each round moves all mass that has just arrived one step along the edges.
+    After k rounds a source has at most alpha ** k of its mass on the move,
+    so the loop stops by itself, once at most ``tol`` is left, and the scores
+    then lack no more than tol / (1 - alpha) in all.  Scores are scaled to sum
+    to 1 per source; only vertices a source reaches appear.  All sources run
+    together in one set of jobs, with an entry for each pair of a source and
+    a vertex that it reaches; see :func:`best_reached` for many sources.
     """
     w = transition_edges(edges)
-    residual, row = settle(
-        sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")),
-        F.count_if(F.col("r") > eps),
-    )
-    n_active = row[0]
-    # Every residual entry adds its mass to the score where it sits.  Rounds
-    # are folded into a checkpointed running total every few rounds, so only a
-    # few rounds are ever held at once.
-    total = residual.select("source", "id", F.col("r").alias("p"))
+    moving, row = settle(sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")), F.sum("r"))
+    # All mass counts for the score of each vertex that it passes.  Rounds are folded into a
+    # checkpointed running total every few rounds, so only a few rounds are ever held at once.
+    total = moving.select("source", "id", F.col("r").alias("p"))
     pending: list[DataFrame] = []
-    rounds = 0
     loop = Loop(keep=True)
-    while n_active > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise NotConvergedError(f"personalized PageRank had residuals above {eps} after {max_rounds} rounds")
+    while (row[0] or 0.0) > tol and alpha**loop.rounds > tol:
         moved = (
-            residual.filter(F.col("r") > eps)
-            .join(w.withColumnRenamed("src", "id"), "id")
+            moving.join(w.withColumnRenamed("src", "id"), "id")
             .groupBy("source", "dst")
             .agg(F.sum(F.col("r") * F.col("w") * F.lit(alpha)).alias("r"))
             .withColumnRenamed("dst", "id")
         )
-        residual, row = loop.step(moved, F.count_if(F.col("r") > eps), F.count(F.lit(1)))
-        n_active = row[0]
-        log.info("personalized PageRank round %d: %d entries, %d above threshold", rounds, row[1], n_active)
-        pending.append(residual.select("source", "id", F.col("r").alias("p")))
-        if len(pending) >= loop.every or n_active == 0:
-            merged = total
-            for part in pending:
-                merged = merged.unionByName(part)
-            total = cut_lineage(merged.groupBy("source", "id").agg(F.sum("p").alias("p")))
+        moving, row = loop.step(moved, F.sum("r"))
+        log.info("personalized PageRank round %d: mass %s on the move", loop.rounds, row[0])
+        pending.append(moving.select("source", "id", F.col("r").alias("p")))
+        if loop.rounds % loop.every == 0:
+            total = cut_lineage(reduce(DataFrame.unionByName, pending, total).groupBy("source", "id").agg(F.sum("p").alias("p")))
             pending = []
             loop.release()
+    total = cut_lineage(reduce(DataFrame.unionByName, pending, total).groupBy("source", "id").agg(F.sum("p").alias("p")))
+    loop.release()
     w.unpersist()
     totals = total.groupBy("source").agg(F.sum("p").alias("__t"))
     return cut_lineage(
@@ -191,6 +182,60 @@ def personalized_pagerank(
     )
 
 
+def best_reached(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-5, held_pairs: int = HELD_PAIRS) -> DataFrame:
+    """For every vertex, the other vertex with the highest personalized PageRank from it, as (source, id, score).
+
+    Vertices that reach no other one are left out; ties go to the smaller id.
+
+    Up to ``held_pairs`` distinct edges, the measured graph is broadcast.  Each
+    task then follows the mass of a few of its sources at a time and returns
+    one row for each source, so scores of all pairs never exist at once and
+    nothing is shuffled.  Larger graphs take :func:`personalized_pagerank`,
+    with the same scores, at the cost of a row for each pair.
+    """
+    spark = edges.sparkSession
+    pairs, size = settle(edge_pairs(edges))
+    if size["n"] > held_pairs:
+        scores = personalized_pagerank(edges, vertices_of(edges), alpha, tol)
+        best = F.min_by(F.struct("id", "score"), F.struct(-F.col("score"), F.col("id"))).alias("best")
+        return scores.filter("id != source and score > 0").groupBy("source").agg(best).select("source", "best.*")
+
+    held = pairs.toPandas()
+    names, ends = np.unique(np.concatenate([held["dst"], held["src"]]), return_inverse=True)
+    dst, src = np.split(ends, 2)
+    mult = held["mult"].to_numpy(float)
+    share = alpha * mult / np.bincount(src, mult, len(names))[src] if len(held) else mult
+    by_dst = np.argsort(dst, kind="stable")
+    receivers, first_edge = np.unique(dst[by_dst], return_index=True)
+    graph = spark.sparkContext.broadcast((names, src[by_dst], share[by_dst, None], receivers, first_edge))
+    values_at_a_time = HELD_VALUES
+
+    def follow(batches):
+        names, src, share, receivers, first_edge = graph.value
+        width = max(1, values_at_a_time // len(src))
+        for batch in batches:
+            for start in range(0, len(batch), width):
+                source = batch["id"].to_numpy()[start : start + width]
+                own = source, np.arange(len(source))
+                moving = np.zeros((len(names), len(source)))
+                moving[own] = 1.0
+                total = moving.copy()
+                while moving.sum(axis=0).max() > tol:
+                    arrived = np.add.reduceat(moving[src] * share, first_edge, axis=0)
+                    moving = np.zeros_like(moving)
+                    moving[receivers] = arrived
+                    total += moving
+                mass = total.sum(axis=0)
+                total[own] = 0.0
+                best = total.argmax(axis=0)
+                yield pd.DataFrame({"source": names[source], "id": names[best], "score": total[best, own[1]] / mass})
+
+    # Small slices of the sources keep all cores busy to the end.
+    slices = max(1, min(len(names), 8 * spark.sparkContext.defaultParallelism))
+    found = spark.range(0, len(names), 1, slices).mapInPandas(follow, "source string, id string, score double")
+    return found.filter("score > 0")
+
+
 # --------------------------------------------------------------------------- depth
 
 

@@ -223,34 +223,22 @@ def most_followed(edges: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc("id")).limit(1).select("id")
 
 
-def personalized_rank_from_user(edges: DataFrame, source: DataFrame, eps: float = 1e-7) -> DataFrame:
+def personalized_rank_from_user(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Personalized PageRank scores from the one handle in ``source`` (column ``id``)."""
-    scores = G.personalized_pagerank(edges, source, eps=eps)
+    scores = G.personalized_pagerank(edges, source)
     return scores.filter(F.col("score") > 0).select(F.col("id").alias("name"), "score")
 
 
-def recommend_user(edges: DataFrame, eps: float = 1e-5) -> DataFrame:
+def recommend_user(edges: DataFrame, held_pairs: int = G.HELD_PAIRS) -> DataFrame:
     """For every user, the other user with the highest personalized PageRank from them.
 
-    All sources run in one sparse iteration (see
-    :func:`~kestrel.operators.graph.personalized_pagerank`); the best
-    candidate per source is an ``min_by`` aggregate, so no source's
-    candidate list is ever sorted in one place.  Users already followed stay
-    eligible.  With no reachable other user the recommendation is NULL with
-    score 0.
+    Users already followed stay eligible.  With no reachable other user the
+    recommendation is NULL with score 0.  See
+    :func:`~kestrel.operators.graph.best_reached` for ``held_pairs``.
     """
-    vertices = G.vertices_of(edges)
-    scores = G.personalized_pagerank(edges, vertices, eps=eps)
-    # Highest score first, then the smaller name: the minimum of (-score, name).
-    best = (
-        scores.filter((F.col("id") != F.col("source")) & (F.col("score") > 0))
-        .groupBy("source")
-        .agg(F.min_by(F.struct("id", "score"), F.struct(-F.col("score"), F.col("id"))).alias("__best"))
-    )
-    return vertices.join(best.withColumnRenamed("source", "id"), "id", "left").select(
-        F.col("id").alias("name"),
-        F.col("__best.id").alias("recommended"),
-        F.coalesce(F.col("__best.score"), F.lit(0.0)).alias("score"),
+    best = G.best_reached(edges, held_pairs=held_pairs).withColumnsRenamed({"source": "name", "id": "recommended"})
+    return G.vertices_of(edges).withColumnRenamed("id", "name").join(best, "name", "left").select(
+        "name", "recommended", F.coalesce("score", F.lit(0.0)).alias("score")
     )
 
 

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators.joins import join_small
 from kestrel.plans import follows, ratings
@@ -40,13 +41,24 @@ def check_recommendations(rec, pairs):
             assert score == pytest.approx(p[ix[name], ix[v]], rel=0.01)
 
 
-def test_recommend_small_graph(spark):
+@pytest.mark.parametrize("held_pairs", [100, 0])
+def test_recommend_small_graph(spark, held_pairs):
     # Made-up follows: a cycle, a dead end, a user nobody reaches, and a self-loop.
     pairs = [("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("e", "a"), ("f", "f"), ("f", "d")]
     edges = spark.createDataFrame(pairs, "src string, dst string")
-    rec = {r.name: (r.recommended, r.score) for r in follows.recommend_user(edges).collect()}
+    rec = {r.name: (r.recommended, r.score) for r in follows.recommend_user(edges, held_pairs).collect()}
     assert rec["d"] == (None, 0.0)
     check_recommendations(rec, pairs)
+    assert follows.recommend_user(edges.limit(0), held_pairs).count() == 0
+
+
+def test_many_small_shares_add_up(spark):
+    # Made-up follows: one user follows 5,000 accounts that all follow the same one.
+    ids = spark.range(5000).select(F.format_string("m%d", "id").alias("m"))
+    edges = ids.select(F.lit("s").alias("src"), F.col("m").alias("dst")).union(ids.select("m", F.lit("t")))
+    best = follows.recommend_user(edges).filter("name = 's'").first()
+    assert best.recommended == "t"
+    assert best.score == pytest.approx(0.85**2 / (1 + 0.85 + 0.85**2))
 
 
 def test_recommend_on_smallest_log(spark):
