@@ -13,7 +13,9 @@ Edges are reduced to distinct (src, dst) pairs with a multiplicity first
 and checkpointed once.  Each round sends messages with one join and merges
 them with the previous state in a single aggregation keyed by vertex, so a
 round costs one shuffle of the (partially aggregated) messages; adaptive
-execution sizes the partitions from the data.
+execution sizes the partitions from the data.  PageRank and strong components
+number the vertices in name order first, so their rounds join, compare and
+shuffle 64-bit numbers and the names return at the end.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.iterate import Loop, cut_lineage, settle
+from kestrel.operators.ranking import ordered_index
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +63,16 @@ def edge_pairs(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
 
 
+def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(names, pairs): vertices as (id, name), numbered from 1 in name order, and :func:`edge_pairs` between numbers."""
+    vertices = vertices_of(edges).withColumnRenamed("id", "name")
+    names = cut_lineage(ordered_index(vertices, [], ["name"], out="id").select("id", "name"))
+    pairs = edge_pairs(edges)
+    for end in ("src", "dst"):
+        pairs = pairs.withColumnRenamed(end, "name").join(names, "name").withColumnRenamed("id", end).drop("name")
+    return names, cut_lineage(pairs)
+
+
 def partitioned_on(df: DataFrame, key: str) -> DataFrame:
     """``df`` checkpointed, then hash-partitioned on ``key`` with the shuffle partition count and cached.
 
@@ -73,8 +86,8 @@ def partitioned_on(df: DataFrame, key: str) -> DataFrame:
     return cached
 
 
-def transition_edges(edges: DataFrame) -> DataFrame:
-    """Distinct (src, dst) with ``w`` = parallel edges / out-degree of src, hash-partitioned by src and cached.
+def transition_edges(pairs: DataFrame) -> DataFrame:
+    """The :func:`edge_pairs` with ``w`` = parallel edges / out-degree of src, hash-partitioned by src and cached.
 
     The edge table is the largest input of every round.  Cached with the
     shuffle's hash partitioning on ``src``, it already satisfies the
@@ -84,7 +97,6 @@ def transition_edges(edges: DataFrame) -> DataFrame:
     repartitioned and cached; lost cache blocks are rebuilt from the
     checkpoint files, and the short cached plan keeps each round's plan small.
     """
-    pairs = edge_pairs(edges)
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out_deg"))
     w = pairs.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w"))
     return partitioned_on(w, "src")
@@ -107,8 +119,9 @@ def pagerank(
     ``rounds`` rounds when given, otherwise until no rank moves more than
     ``tol`` (raising after ``max_rounds``).
     """
-    w = transition_edges(edges)
-    state, row = settle(vertices_of(edges).select("id", F.lit(1.0).alias("rank")))
+    names, pairs = numbered(edges)
+    w = transition_edges(pairs)
+    state, row = settle(names.select("id", F.lit(1.0).alias("rank")))
     n_vertices = row[0]
     limit = rounds if rounds is not None else max_rounds
     converged = rounds is not None
@@ -132,8 +145,8 @@ def pagerank(
     if not converged:
         raise NotConvergedError(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
     total = state.agg(F.sum("rank").alias("__t"))
-    result = cut_lineage(state.crossJoin(F.broadcast(total)).select(
-        "id", (F.col("rank") * F.lit(float(n_vertices)) / F.col("__t")).alias("rank")
+    result = cut_lineage(state.join(names, "id").crossJoin(F.broadcast(total)).select(
+        F.col("name").alias("id"), (F.col("rank") * F.lit(float(n_vertices)) / F.col("__t")).alias("rank")
     ))
     loop.release()
     w.unpersist()
@@ -152,7 +165,7 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0
     together in one set of jobs, with an entry for each pair of a source and
     a vertex that it reaches; see :func:`best_reached` for many sources.
     """
-    w = transition_edges(edges)
+    w = transition_edges(edge_pairs(edges))
     moving, row = settle(sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")), F.sum("r"))
     # All mass counts for the score of each vertex that it passes.  Rounds are folded into a
     # checkpointed running total every few rounds, so only a few rounds are ever held at once.
@@ -248,8 +261,12 @@ def peel_depth(edges: DataFrame, cap: int | None = None) -> DataFrame:
     longer paths) get ``cap``.  Without ``cap`` a round that removes nothing
     while vertices remain means the graph has a cycle, and
     :class:`CycleError` is raised.
+
+    The pairs are left as they come, not partitioned on ``dst``: a hub's
+    followers stay spread over all tasks.  A round that peels few vertices
+    broadcasts them, and in other rounds adaptive execution splits the hub.
     """
-    pairs = partitioned_on(edges.select("src", "dst").distinct(), "dst")
+    pairs = cut_lineage(edges.select("src", "dst").distinct())
     out_deg = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("left"))
     state, row = settle(
         vertices_of(edges)
@@ -278,14 +295,12 @@ def peel_depth(edges: DataFrame, cap: int | None = None) -> DataFrame:
         if row[0] == remaining:
             if cap is None:
                 loop.release()
-                pairs.unpersist()
                 raise CycleError("the graph has a cycle, so the longest path is unbounded")
             break
         remaining = row[0]
         k += 1
     result = cut_lineage(state.select("id", F.coalesce("depth", F.lit(cap)).cast("bigint").alias("depth")))
     loop.release()
-    pairs.unpersist()
     return result
 
 
@@ -327,10 +342,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
     colour's component.  They are removed and the rest repeats, until no
     vertex is left.
     """
+    names, pairs = numbered(edges)
     found: list[DataFrame] = []
-    vertices, row = settle(vertices_of(edges))
+    vertices, row = settle(names.select("id"))
     n_vertices = row[0]
-    pairs = cut_lineage(edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    pairs = pairs.filter("src != dst").select("src", "dst")
     while True:
         vertices, n_vertices, pairs = _trim(vertices, n_vertices, pairs, found)
         if n_vertices == 0:
@@ -342,9 +358,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         while True:
             # Offers from vertices whose colour changed meet the current colours in one aggregation.
             offers = by_src.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src").select(
-                F.col("dst").alias("id"), F.lit(None).cast("string").alias("old"), F.col("colour").alias("offer")
+                F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("old"), F.col("colour").alias("offer")
             )
-            current = colour.select("id", F.col("colour").alias("old"), F.lit(None).cast("string").alias("offer"))
+            current = colour.select("id", F.col("colour").alias("old"), F.lit(None).cast("bigint").alias("offer"))
             merged = offers.unionByName(current).groupBy("id").agg(F.min("old").alias("old"), F.min("offer").alias("offer"))
             new = merged.select(
                 "id",
@@ -395,7 +411,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         pairs = cut_lineage(_restrict(pairs, vertices))
     if not found:
         return edges.sparkSession.createDataFrame([], "id string, component string")
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return cut_lineage(result)
+    result = reduce(DataFrame.unionByName, found).join(names, "id").select("name", F.col("component").alias("id"))
+    return cut_lineage(
+        result.withColumnRenamed("name", "member").join(names, "id").select(
+            F.col("member").alias("id"), F.col("name").alias("component")
+        )
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.parsing import is_state, plain_decimal, plain_int, tons_class
 from kestrel.operators.ranking import share_of_total
 from kestrel.session import work_path
-from kestrel.sinks.text import write_lines, write_sequence_file
+from kestrel.sinks.text import write_by_outcome, write_lines, write_sequence_file
 from kestrel.sources import tables
 
 
@@ -38,25 +38,26 @@ def state_freight(freight: DataFrame) -> DataFrame:
     return freight.filter(is_state("geo_id")).withColumn("__class", tons_class("tons"))
 
 
-def clean_state_freight_split(freight: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, rejected): state rows with integer tons, and the other state rows with a reason."""
-    classified = state_freight(freight)
-    kept = classified.filter(F.col("__class") == "integer").select(
-        "geo_id", "naics", "mode", plain_int("tons").alias("tons")
-    ).filter(F.col("tons").isNotNull())
+def checked_state_freight(freight: DataFrame) -> DataFrame:
+    """Every state row with its ``outcome``: kept with integer tons, or rejected with the tons as text and a reason."""
+    rows = state_freight(freight).withColumn("__tons", plain_int("tons"))
     reason = (
         F.when(F.col("__class") == "missing", F.lit("empty"))
         .when(F.col("__class") == "integer", F.lit("other"))
         .otherwise(F.col("__class"))
     )
-    rejected = classified.filter(
-        (F.col("__class") != "integer") | plain_int("tons").isNull()
-    ).select("geo_id", "naics", "mode", "tons", reason.alias("reason"))
-    return kept, rejected
+    rejected = F.col("__tons").isNull()
+    return rows.select(
+        "geo_id", "naics", "mode", F.col("__tons").alias("tons"),
+        F.when(rejected, F.col("tons")).alias("text"),
+        F.when(rejected, reason).alias("reason"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("kept")).alias("outcome"),
+    )
 
 
 def clean_state_freight(freight: DataFrame) -> DataFrame:
-    return clean_state_freight_split(freight)[0]
+    """State rows with integer tons."""
+    return checked_state_freight(freight).filter("outcome = 'kept'").select("geo_id", "naics", "mode", "tons")
 
 
 CLEAN_STATE_FREIGHT_SQL = """
@@ -243,12 +244,10 @@ def clean_state_population_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_state_freight_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write kept rows and the rejected-row quarantine as parquet tables; return the kept rows."""
-    kept, rejected = clean_state_freight_split(tables.cfs_freight(spark, data_dir))
-    base = out or work_path(spark, "clean_state_freight")
-    kept.write.mode("errorifexists").parquet(f"{base}/kept")
-    rejected.write.mode("errorifexists").parquet(f"{base}/rejected")
-    return spark.read.parquet(f"{base}/kept")
+    """Write kept and rejected rows, each to a folder of its own; return the kept rows."""
+    checked = checked_state_freight(tables.cfs_freight(spark, data_dir))
+    written = write_by_outcome(checked, out or work_path(spark, "clean_state_freight"))
+    return written.filter("outcome = 'kept'").select("geo_id", "naics", "mode", "tons")
 
 
 def population_tons_left_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from kestrel.operators import graph as G
 from kestrel.operators.ranking import top_k
 from kestrel.operators.sketches import distinct_count_estimate
 from kestrel.session import work_path
-from kestrel.sinks.text import write_lines
+from kestrel.sinks.text import write_by_outcome, write_lines
 from kestrel.sources import tables
 
 # Marker of a line whose follower or followed side is unknown.
@@ -40,20 +40,23 @@ def _parsed(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_follow_lines_split(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(edges, malformed): one edge per usable line; malformed lines keep line_id and text.
+def checked_follow_lines(lines: DataFrame) -> DataFrame:
+    """Every line with its ``outcome``: an edge with src and dst, or malformed with its text.
 
     Lines holding 'N/A' are dropped silently.  The second ','-field is split
     on TAB into follower (src) and followed (dst); later parts are ignored.
     """
-    p = _parsed(lines).filter(~F.col("__na"))
-    edges = p.filter("__ok").select("line_id", "src", "dst")
-    malformed = p.filter(~F.col("__ok")).select("line_id", "value")
-    return edges, malformed
+    ok = F.col("__ok")
+    return _parsed(lines).filter(~F.col("__na")).select(
+        "line_id", F.when(ok, F.col("src")).alias("src"), F.when(ok, F.col("dst")).alias("dst"),
+        F.when(~ok, F.col("value")).alias("text"),
+        F.when(ok, F.lit("edge")).otherwise(F.lit("malformed")).alias("outcome"),
+    )
 
 
 def parse_follow_lines(lines: DataFrame) -> DataFrame:
-    return parse_follow_lines_split(lines)[0]
+    """One edge per usable line."""
+    return _parsed(lines).filter(~F.col("__na") & F.col("__ok")).select("line_id", "src", "dst")
 
 
 _EDGES_SQL = """
@@ -286,12 +289,15 @@ def _on_edges(spark: SparkSession, data_dir: str, op) -> DataFrame:
 def parse_follow_lines_job(
     spark: SparkSession, data_dir: str, out: str | None = None, on_malformed: str = "quarantine"
 ) -> DataFrame:
-    """Parsed edges; malformed lines are written to a quarantine table, or fail the job with ``on_malformed='fail'``."""
-    edges, malformed = parse_follow_lines_split(tables.follow_lines(spark, data_dir))
-    if on_malformed == "fail" and not malformed.isEmpty():
-        raise ValueError(f"{malformed.count()} malformed follow lines, for example line {malformed.first().line_id}")
-    malformed.write.mode("errorifexists").parquet(f"{out or work_path(spark, 'parse_follow_lines')}/quarantine")
-    return edges
+    """Write edges and malformed lines, each to a folder of its own; return the edges.
+
+    With ``on_malformed='fail'`` a malformed line fails the job before anything is written.
+    """
+    checked = checked_follow_lines(tables.follow_lines(spark, data_dir))
+    if on_malformed == "fail" and (bad := checked.filter("outcome = 'malformed'").first()):
+        raise ValueError(f"malformed follow line {bad.line_id}")
+    written = write_by_outcome(checked, out or work_path(spark, "parse_follow_lines"))
+    return written.filter("outcome = 'edge'").select("line_id", "src", "dst")
 
 
 def follow_graph_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

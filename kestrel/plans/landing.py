@@ -20,7 +20,7 @@ from kestrel.functions.text import file_lines
 from kestrel.operators.ranking import ordered_index
 from kestrel.plans.ratings import lowest_rating
 from kestrel.session import work_path
-from kestrel.sinks.text import write_lines
+from kestrel.sinks.text import write_by_outcome, write_lines
 from kestrel.sources import tables
 
 
@@ -127,13 +127,13 @@ def write_batches(files: DataFrame, batches: DataFrame, out: str) -> None:
 RATING_FIELDS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def parse_rating_files_split(files: DataFrame, root: str = "/landing/ratings") -> tuple[DataFrame, DataFrame]:
-    """(parsed, quarantine) for every line of every data file below ``root``.
+def parse_rating_files(files: DataFrame, root: str = "/landing/ratings") -> DataFrame:
+    """Every line of every data file below ``root`` with its ``outcome``: parsed or quarantine.
 
     Lines that are empty or only spaces are skipped.  Other lines parse when
-    they split on '::' into exactly four plain integers; the rest go to the
-    quarantine with path, line number and text.  A bad line never stops the
-    rest of its file from being read.
+    they split on '::' into exactly four plain integers; the rest keep their
+    ``text`` and have no fields.  A bad line never stops the rest of its file
+    from being read.
     """
     # Only spaces are blank; other whitespace such as tabs makes a line malformed.
     lines = lines_of(data_files(under(files, root))).filter(F.btrim("value", F.lit(" ")) != "")
@@ -143,14 +143,13 @@ def parse_rating_files_split(files: DataFrame, root: str = "/landing/ratings") -
     ok = (F.size(parts) == 4) & F.coalesce(
         ints[0].isNotNull() & ints[1].isNotNull() & ints[2].isNotNull() & ints[3].isNotNull(), F.lit(False)
     )
-    checked = lines.withColumn("__ok", ok)
-    parsed = checked.filter("__ok").select(
+    values = [ints[0], ints[1], ints[2].cast("double"), ints[3]]
+    return lines.withColumn("__ok", ok).select(
         "path", "line_no",
-        ints[0].alias("user_id"), ints[1].alias("movie_id"),
-        ints[2].cast("double").alias("rating"), ints[3].alias("ts"),
+        *[F.when(F.col("__ok"), v).alias(name) for v, name in zip(values, RATING_FIELDS)],
+        F.when(~F.col("__ok"), F.col("value")).alias("text"),
+        F.when(F.col("__ok"), F.lit("parsed")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
-    quarantine = checked.filter(~F.col("__ok")).select("path", "line_no", F.col("value").alias("text"))
-    return parsed, quarantine
 
 
 PARSE_RATING_FILES_SQL = """
@@ -198,7 +197,7 @@ def batch_files_job(spark: SparkSession, data_dir: str, n: int = 10, out: str |
 
 def lowest_rating_from_files_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Lowest rating per titled movie, straight from the '::' lines of all landed files; also written as text lines."""
-    parsed, _ = parse_rating_files_split(tables.landing_files(spark, data_dir), root="")
+    parsed = parse_rating_files(tables.landing_files(spark, data_dir), root="").filter("outcome = 'parsed'")
     lowest = lowest_rating(parsed, tables.movies(spark, data_dir))
     write_lines(lowest, out or work_path(spark, "lowest_rating_from_files"))
     return lowest
@@ -208,10 +207,12 @@ def parse_rating_files_job(
     spark: SparkSession, data_dir: str, root: str = "/landing/ratings", out: str | None = None,
     on_malformed: str = "quarantine",
 ) -> DataFrame:
-    """Parsed rating lines; unparsed lines are written to a quarantine table (or fail the job with ``on_malformed='fail'``)."""
-    parsed, quarantine = parse_rating_files_split(tables.landing_files(spark, data_dir), root)
-    if on_malformed == "fail" and not quarantine.isEmpty():
-        bad = quarantine.first()
+    """Write parsed and unparsed lines, each to a folder of its own; return the parsed ones.
+
+    With ``on_malformed='fail'`` an unparsed line fails the job before anything is written.
+    """
+    checked = parse_rating_files(tables.landing_files(spark, data_dir), root)
+    if on_malformed == "fail" and (bad := checked.filter("outcome = 'quarantine'").first()):
         raise ValueError(f"unparsable rating line {bad.path}:{bad.line_no}")
-    quarantine.write.mode("errorifexists").parquet(f"{out or work_path(spark, 'parse_rating_files')}/quarantine")
-    return parsed
+    written = write_by_outcome(checked, out or work_path(spark, "parse_rating_files"))
+    return written.filter("outcome = 'parsed'").select("path", "line_no", *RATING_FIELDS)

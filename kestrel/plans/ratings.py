@@ -22,7 +22,7 @@ from kestrel.operators.joins import join_small
 from kestrel.operators.ranking import share_of_total, top_k, top_k_per_group
 from kestrel.operators.sketches import distinct_count_estimate
 from kestrel.session import work_path
-from kestrel.sinks.text import write_lines
+from kestrel.sinks.text import write_by_outcome, write_lines
 from kestrel.sources import tables
 
 
@@ -277,8 +277,8 @@ ORDER BY m.title DESC, r.min_rating, m.movie_id
 # --------------------------------------------------------------------------- quality and current state
 
 
-def ratings_validation(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ratings into (clean, quarantine); quarantine rows carry the first failing reason.
+def ratings_validation(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
+    """Every rating with its ``outcome`` (clean or quarantine) and the first reason that it fails for.
 
     Reasons, checked in order: null_rating, bad_rating, unknown_movie,
     unknown_user.  Known ids are joined as flags with size-checked broadcasts.
@@ -292,11 +292,10 @@ def ratings_validation(ratings: DataFrame, movies: DataFrame, users: DataFrame)
         .when(F.col("__known_movie").isNull(), F.lit("unknown_movie"))
         .when(F.col("__known_user").isNull(), F.lit("unknown_user"))
     )
-    checked = flagged.withColumn("reason", reason)
-    cols = ["user_id", "movie_id", "rating", "ts"]
-    clean = checked.filter(F.col("reason").isNull()).select(*cols)
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(*cols, "reason")
-    return clean, quarantine
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return flagged.withColumn("reason", reason).select(
+        "user_id", "movie_id", "rating", "ts", "reason", outcome.alias("outcome")
+    )
 
 
 RATINGS_VALIDATION_SQL = """
@@ -673,14 +672,12 @@ def movie_rating_sq_deviation_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def ratings_validation_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write clean rows and the quarantine as parquet tables; return the quarantine."""
-    clean, quarantine = ratings_validation(
+    """Write clean and quarantined rows, each to a folder of its own; return the quarantine."""
+    checked = ratings_validation(
         tables.ratings(spark, data_dir), tables.movies(spark, data_dir), tables.movie_users(spark, data_dir)
     )
-    base = out or work_path(spark, "ratings_validation")
-    clean.write.mode("errorifexists").parquet(f"{base}/clean")
-    quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    written = write_by_outcome(checked, out or work_path(spark, "ratings_validation"))
+    return written.filter("outcome = 'quarantine'").drop("outcome")
 
 
 def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: str, load: str | None = None) -> DataFrame:

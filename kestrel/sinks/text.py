@@ -1,4 +1,4 @@
-"""Writers for text lines, compressed text and SequenceFiles."""
+"""Writers for text lines, compressed text, SequenceFiles and tables split by outcome."""
 
 from __future__ import annotations
 
@@ -45,6 +45,16 @@ def write_lines(
     writer.text(path)
 
 
+def write_by_outcome(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` in one pass, with a folder for each value of their column ``outcome``; return the written table.
+
+    A filter on ``outcome`` reads only the matching folder.  An existing
+    output folder is refused.
+    """
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write two columns as a SequenceFile of key/value pairs.
 

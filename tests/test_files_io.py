@@ -83,8 +83,11 @@ def test_batch_numbering_with_a_dominant_folder(spark):
     assert [got[("/landing/small", f"f{i}")] for i in range(3)] == [1, 1, 1]
 
 
-def test_parse_rating_files_counts(spark, sf001, landed):
-    parsed, quarantine = landing.parse_rating_files_split(tables.landing_files(spark, sf001))
+def test_parse_rating_files_counts(spark, sf001, landed, tmp_path):
+    out = str(tmp_path / "parsed")
+    parsed = landing.parse_rating_files_job(spark, sf001, out=out)
+    quarantine = spark.read.parquet(out).filter("outcome = 'quarantine'")
+    assert quarantine.filter("text is null").isEmpty()
     total = skipped = 0
     for r in landed:
         if is_data(r) and r.folder.startswith("/landing/ratings/"):
@@ -160,3 +163,27 @@ def test_folders_that_differ_in_slashes_stay_apart(spark, tmp_path):
     landing.write_batches(files, landing.batch_files(files, 1), str(tmp_path / "out"))
     got = spark.read.parquet(str(tmp_path / "out")).groupBy("folder").count().collect()
     assert {r["folder"]: r["count"] for r in got} == {"/l/a_b": 1, "/l/a/b": 2}
+
+
+def test_each_row_of_a_split_job_lands_on_one_side(spark, sf001, tmp_path):
+    from kestrel.plans import ratings
+
+    def sides(job, name):
+        returned = job(spark, sf001, out=str(tmp_path / name)).count()
+        counts = spark.read.parquet(str(tmp_path / name)).groupBy("outcome").count().collect()
+        return returned, {r["outcome"]: r["count"] for r in counts}
+
+    returned, n = sides(ratings.ratings_validation_job, "ratings")
+    assert returned == n["quarantine"]
+    assert n["clean"] + n["quarantine"] == tables.ratings(spark, sf001).count()
+
+    returned, n = sides(census.clean_state_freight_job, "freight")
+    assert returned == n["kept"]
+    assert n["kept"] + n["rejected"] == census.state_freight(tables.cfs_freight(spark, sf001)).count()
+
+
+def test_split_output_of_an_empty_table(spark, tmp_path):
+    from kestrel.sinks.text import write_by_outcome
+
+    rows = spark.createDataFrame([], "a long, outcome string")
+    assert write_by_outcome(rows, str(tmp_path / "none")).filter("outcome = 'kept'").count() == 0

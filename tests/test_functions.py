@@ -89,9 +89,13 @@ def test_follow_line_parsing(spark):
         ],
         "line_id bigint, value string",
     )
-    edges, malformed = follows.parse_follow_lines_split(lines)
-    assert sorted(tuple(r) for r in edges.collect()) == [(1, "ann", "bob"), (2, "ann", "bob"), (7, "cat", "cat")]
-    assert sorted(r.line_id for r in malformed.collect()) == [4, 5, 6, 8]
+    edges = [(1, "ann", "bob"), (2, "ann", "bob"), (7, "cat", "cat")]
+    assert sorted(tuple(r) for r in follows.parse_follow_lines(lines).collect()) == edges
+    checked = follows.checked_follow_lines(lines).collect()
+    assert sorted((r.line_id, r.src, r.dst) for r in checked if r.outcome == "edge") == edges
+    assert sorted((r.line_id, r.text) for r in checked if r.outcome == "malformed") == [
+        (4, "103,ann bob"), (5, ""), (6, "104,\tbob"), (8, "nocomma")
+    ]
     report = follows.edge_quality_report(lines).first()
     assert (report.n_lines, report.n_na, report.n_malformed, report.n_edges) == (8, 1, 4, 3)
     assert (report.n_self_loops, report.n_repeated, report.n_vertices) == (1, 1, 3)
