@@ -126,16 +126,19 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
                          max_rows: int = TRAINING_ROWS) -> ByteConvNet:
     """Train on at most ``max_rows`` labelled rows, chosen by a hash of their ids.
 
-    Rows without a text or a language are left out.  Only a stretch of up to
-    4,096 characters, beginning at a place that depends on the id, travels to
-    the driver for each row.
+    Rows without an id, a text or a language are left out.  The sample is drawn
+    from ids alone, so texts that are not chosen never leave their task.  Only
+    a stretch of up to 4,096 characters, beginning at a place that depends on
+    the id, travels to the driver for each row.
     """
     place = F.greatest(F.lit(1), (F.pmod(F.xxhash64(id_col), F.greatest(F.lit(1), F.length(text_col) - 4096)) + 1)).cast("int")
-    rows = hashed_sample(
-        labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-            F.col(id_col).alias("id"), F.substring(F.col(text_col), place, F.lit(4096)).alias("text"), F.col(lang_col).alias("lang")
-        ), "id", max_rows,
-    ).collect()
+    usable = labelled.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    chosen = hashed_sample(usable.select(F.col(id_col).alias("id")), "id", max_rows).distinct()
+    stretches = usable.select(
+        F.col(id_col).alias("id"), F.substring(F.col(text_col), place, F.lit(4096)).alias("text"), F.col(lang_col).alias("lang")
+    )
+    # Sampled once more, since an id may be repeated.
+    rows = hashed_sample(stretches.join(F.broadcast(chosen), "id"), "id", max_rows).collect()
     return ByteConvNet.train([r.text for r in rows], [r.lang for r in rows])
 
 
