@@ -23,6 +23,8 @@ from kestrel.session import checkpoint_root, work_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # A language counts as recognised from this mean probability on.
 LEAST_LANGUAGE_SCORE = 0.4
+# Passages of more than 50 words count as repeated ones.
+PASSAGE_WORDS = 51
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -46,8 +48,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut long passages that an earlier document holds already."""
-    cut = remove_repeated_passages(docs, keep_first=True, whole_characters=True).filter(F.size("spans") > 0)
+    """Cut passages of more than 50 words that occur earlier in the corpus."""
+    cut = remove_repeated_passages(docs, PASSAGE_WORDS, keep_first=True, in_words=True).filter(F.size("spans") > 0)
     texts = cut.select("doc_id", F.col("kept").cast("string").alias("shorter"), F.lit(True).alias("is_cut"))
     text = F.when(F.col("is_cut"), F.col("shorter")).otherwise(F.col("text"))
     return docs.join(texts, "doc_id", "left").withColumn("text", text).withColumn(

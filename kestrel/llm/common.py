@@ -78,13 +78,13 @@ class RangeHashes:
     """64-bit hashes of any byte ranges of one text, in constant time for each range.
 
     A range's hash depends on its bytes alone, so equal ranges of different
-    texts have equal hashes.
+    texts have equal hashes.  A text can also be given as 64-bit word hashes.
     """
 
     def __init__(self, data: np.ndarray):
         up, self._down = _base_powers(len(data))
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=self._sums[1:])
+        np.cumsum((_BYTE_VALUES[data] if data.dtype == np.uint8 else data) * up[: len(data)], out=self._sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])

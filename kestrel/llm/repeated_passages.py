@@ -15,6 +15,9 @@ stretch of text:
 One stretch stands for all that equal it in the second step.  If an anchor
 has too many different stretches for one task, their windows are counted by
 hash across tasks instead.
+
+Passages can be measured in words too: a text then is a row of word hashes,
+and the same steps run on these instead of on bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from kestrel.session import checkpoint_root
 
 LENGTH = 400
 ANCHOR_BYTES = 64
+ANCHOR_WORDS = 8
 # Windows of one text that are handled at a time, so that positions fit the low bits of a key.
 BLOCK = 1 << 22
 _PLACE = np.uint64((1 << 23) - 1)
@@ -47,6 +51,32 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - done)], values[width - done :]) if width > done else values
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Where the words of a UTF-8 text begin.
+
+    ASCII white space parts words.  Scripts that are written without spaces
+    (Chinese, Japanese, Thai, Lao, Burmese, Khmer) have one word for each
+    character.
+    """
+    space = (data == 32) | (data >= 9) & (data <= 13)
+    second = np.r_[data[1:], np.zeros(min(1, len(data)), np.uint8)]
+    alone = (data >= 0xE3) & (data <= 0xE9) | (data == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    alone |= (data == 0xE1) & ((second >= 0x80) & (second <= 0x82) | (second >= 0x9E) & (second <= 0x9F))
+    begins = alone.copy()
+    begins[:1] = True
+    begins[1:] |= space[:-1]
+    begins[3:] |= alone[:-3]
+    return np.flatnonzero(begins & ~space)
+
+
+def word_hashes(data: np.ndarray) -> np.ndarray:
+    """One hash for each word of a UTF-8 text, whatever white space follows it."""
+    starts = word_starts(data)
+    space = np.flatnonzero((data == 32) | (data >= 9) & (data <= 13))
+    following = np.r_[space, len(data)][np.searchsorted(space, starts)]
+    return RangeHashes(data).of(starts, np.minimum(following, np.r_[starts[1:], len(data)][: len(starts)]))
+
+
 def stretches(data: np.ndarray, length: int = LENGTH, anchor_bytes: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor hash, content hash, first window, number of windows) for each run of windows with one anchor."""
     hashes = RangeHashes(data)
@@ -77,13 +107,15 @@ def _fold_repeats(anchor: np.ndarray, content: np.ndarray, first: np.ndarray, co
 
 
 def suffix_ranks(text: np.ndarray, depth: int) -> np.ndarray:
-    """The rank of each position in the order of the ``depth`` bytes that begin there (depth 8 or more).
+    """The rank of each position in the order of the ``depth`` bytes or word hashes that begin there (8 bytes or more).
 
     Ranks of short prefixes are joined in pairs, doubling the length that is
     sorted.  Positions too near the end are left out.
     """
-    known = 8
-    keys = np.lib.stride_tricks.sliding_window_view(text, known).copy().view(">u8")[:, 0].astype(np.uint64)
+    known, keys = 1, text
+    if text.dtype == np.uint8:
+        known = 8
+        keys = np.lib.stride_tricks.sliding_window_view(text, known).copy().view(">u8")[:, 0].astype(np.uint64)
     ranks = np.unique(keys, return_inverse=True)[1]
     while known < depth:
         step = min(known, depth - known)
@@ -111,15 +143,15 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def _matches_in_groups(batches, length: int, keep_first: bool):
+def _matches_in_groups(batches, length: int, keep_first: bool, unit: np.dtype):
     """Sort the suffixes of whole anchor groups, as many at a time as fit, and return runs of matched windows."""
     held: list[tuple] = []
     size = 0
 
     def settle_groups():
-        text = np.frombuffer(b"".join(r[3] for r in held), np.uint8)
-        offsets = np.cumsum([0, *(len(r[3]) for r in held)])
-        counts = np.array([len(r[3]) - length + 1 for r in held])
+        text = np.frombuffer(b"".join(r[3] for r in held), unit)
+        offsets = np.cumsum([0, *(len(r[3]) // unit.itemsize for r in held)])
+        counts = np.diff(offsets) - length + 1
         starts = np.concatenate([np.arange(o, o + c) for o, c in zip(offsets, counts)])
         matched = matched_windows(text, starts, length, keep_first)
         rows = []
@@ -140,17 +172,20 @@ def _matches_in_groups(batches, length: int, keep_first: bool):
         yield settle_groups()
 
 
-def repeated_windows(rows: DataFrame, length: int = LENGTH, keep_first: bool = False, sorted_stretches: int = SORTED_STRETCHES) -> DataFrame:
+def repeated_windows(rows: DataFrame, length: int = LENGTH, keep_first: bool = False, sorted_stretches: int = SORTED_STRETCHES, *, in_words: bool = False) -> DataFrame:
     """(id, first, windows): runs of windows of ``length`` bytes that occur elsewhere in ``rows`` (id, data).
 
     With ``keep_first``, windows without an earlier occurrence (by id, then
-    position) are left out.
+    position) are left out.  With ``in_words``, data holds 64-bit word hashes
+    and all figures count words.
     """
+    unit = np.dtype(np.uint64 if in_words else np.uint8)
+    anchor_length = ANCHOR_WORDS if in_words else ANCHOR_BYTES
     kind = rows.schema["id"].dataType.simpleString()
 
     def find(batches):
         for batch in small_batches(batches):
-            found = [_fold_repeats(*stretches(np.frombuffer(d, np.uint8), length)) for d in batch.column(1).to_pylist()]
+            found = [_fold_repeats(*stretches(np.frombuffer(d, unit), length, anchor_length)) for d in batch.column(1).to_pylist()]
             ids = np.repeat(np.arange(batch.num_rows), [len(f[0]) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids)), *(pa.array(np.concatenate(c)) for c in zip(*found))], ["id", "anchor", "content", "first", "windows", "times"]
@@ -174,18 +209,18 @@ def repeated_windows(rows: DataFrame, length: int = LENGTH, keep_first: bool = F
     texts = join_small(rows, by_text.select("id"), "id", "left_semi").join(by_text, "id").select("id", "data", F.explode("parts").alias("part"))
     cut = cut_lineage(texts.select(
         F.col("part.anchor").alias("anchor"), "id", F.col("part.first").alias("first"),
-        F.expr(f"substring(data, cast(part.first + 1 as int), cast(part.windows + {length - 1} as int))").alias("data"), "part.many",
+        F.expr(f"substring(data, cast(part.first * {unit.itemsize} + 1 as int), cast((part.windows + {length - 1}) * {unit.itemsize} as int))").alias("data"), "part.many",
     ))
 
     few = cut.filter("not many").select("anchor", "id", "first", "data")
     sorted_matches = few.repartition("anchor").sortWithinPartitions("anchor", "id", "first").mapInArrow(
-        lambda batches: _matches_in_groups(batches, length, keep_first), f"id {kind}, first long, windows long"
+        lambda batches: _matches_in_groups(batches, length, keep_first, unit), f"id {kind}, first long, windows long"
     )
 
     def hashed(batches):
         for batch in small_batches(batches):
             anchor, ids, first, data = batch.columns
-            hashes = [RangeHashes(np.frombuffer(d, np.uint8)).windows(length).view(np.int64) for d in data.to_pylist()]
+            hashes = [RangeHashes(np.frombuffer(d, unit)).windows(length).view(np.int64) for d in data.to_pylist()]
             row = np.repeat(np.arange(batch.num_rows), [len(h) for h in hashes])
             places = np.concatenate([np.arange(f, f + len(h)) for f, h in zip(first.to_pylist(), hashes)])
             yield pa.RecordBatch.from_arrays(
@@ -211,13 +246,16 @@ def _within_characters(data: bytes, span: dict) -> dict:
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_first: bool = True, whole_characters: bool = False,
-                             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                             id_col: str = "doc_id", text_col: str = "text", in_words: bool = False) -> DataFrame:
     """(id, n_bytes, spans, kept) for each row: the removed byte ranges and the bytes that stay.
 
     A byte goes if a repeated window of ``length`` bytes covers it; whether it
     repeats is judged on the input.  With ``keep_first`` a passage's first
     occurrence, by id and position, stays; without it all occurrences go.
     With ``whole_characters``, characters that a range covers only in part stay.
+    With ``in_words``, ``length`` counts words: passages with the same words are
+    equal whatever white space parts them, and go with the white space that
+    follows them.
     Texts are taken as UTF-8, null ones as empty, and matches never reach over
     the end of a text.  Rows without an id are left out.  Rows of equal id are
     taken to repeat one text.
@@ -226,7 +264,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_first:
     rows = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data")
     )
-    runs = repeated_windows(rows, length, keep_first).groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    kind = rows.schema["id"].dataType.simpleString()
+
+    def hash_words(batches):
+        for batch in small_batches(batches):
+            hashes = [word_hashes(np.frombuffer(d, np.uint8)).tobytes() for d in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.binary())], ["id", "data"])
+
+    searched = rows.mapInArrow(hash_words, f"id {kind}, data binary") if in_words else rows
+    runs = repeated_windows(searched, length, keep_first, in_words=in_words).groupBy("id").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
 
     def remove(batches):
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
@@ -234,7 +280,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_first:
             all_spans, kept = [], []
             for data, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 spans: list[dict] = []
-                for first, end in sorted((r["first"], min(len(data), r["first"] + r["windows"] - 1 + length)) for r in found or []):
+                ranges = [(r["first"], r["first"] + r["windows"] - 1 + length) for r in found or []]
+                if in_words and ranges:
+                    places = [*word_starts(np.frombuffer(data, np.uint8)).tolist(), len(data)]
+                    ranges = [(places[first], places[end]) for first, end in ranges]
+                for first, end in sorted((first, min(len(data), end)) for first, end in ranges):
                     if spans and first <= spans[-1]["end"]:
                         spans[-1]["end"] = max(end, spans[-1]["end"])
                     else:
@@ -250,7 +300,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_first:
                 ["id", "n_bytes", "spans", "kept"],
             )
 
-    kind = rows.schema["id"].dataType.simpleString()
     return rows.join(runs, "id", "left").mapInArrow(
         remove, f"id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     ).withColumnRenamed("id", id_col)

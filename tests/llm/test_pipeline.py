@@ -6,6 +6,7 @@ import os
 
 import corpus_pipeline
 from kestrel.llm.common import read_columns
+from made_up import prose
 
 
 def test_stages_hand_over_documents(spark, tmp_path):
@@ -21,3 +22,11 @@ def test_stages_hand_over_documents(spark, tmp_path):
     pieces = corpus_pipeline.pack_sequences(spark, docs, data)
     assert pieces.select("doc_id").distinct().count() == counts[-1]
     assert docs.filter("n_chars != length(text)").isEmpty()
+
+
+def test_short_passages_of_over_fifty_words_are_cut(spark):
+    passage = " ".join(f"w{i}" for i in range(52))
+    rows = [(i, f"{prose(i, 30)} {passage} {prose(i + 10, 30)}", "en", "x", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    texts = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(passage) < 400 and texts == {0: rows[0][1], 1: f"{prose(1, 30)} {prose(11, 30)}"}

@@ -112,6 +112,25 @@ def test_repeated_passages_against_brute_force(spark, monkeypatch, keep_first, s
     assert [bytes(r.kept) for r in rows] == brute_force_kept([(t or "").encode() for t in texts], 400, keep_first)
 
 
+@pytest.mark.parametrize("sorted_stretches", [2, 3000])
+def test_repeated_words_against_brute_force(spark, monkeypatch, sorted_stretches):
+    passage = prose(99, 54).split()
+    texts = [prose(i, 70).split() + passage[i % 5 :] + prose(i + 50, 60).split() for i in range(12)] + [passage[:50], list("河水流过老房子人们每天早上沿着它走" * 4), ["a"] * 130, []]
+    docs = spark.createDataFrame([(i, ("" if i == 13 else " \n"[i % 2]).join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages.repeated_windows, "__defaults__", (400, False, sorted_stretches))
+    rows = repeated_passages.remove_repeated_passages(docs, 51, in_words=True).orderBy("doc_id").collect()
+    before, expected = set(), []
+    for t in texts:
+        gone = set()
+        for i in range(len(t) - 50):
+            w = tuple(t[i : i + 51])
+            gone |= set(range(i, i + 51)) if w in before else set()
+            before.add(w)
+        expected.append([w for i, w in enumerate(t) if i not in gone])
+    got = [bytes(r.kept).decode() for r in rows]
+    assert [list(t) if i == 13 else t.split() for i, t in enumerate(got)] == expected
+
+
 def test_cut_texts_hold_whole_characters(spark, no_docs):
     docs = spark.createDataFrame([(1, "a" + "é" * 300), (2, "b" + "é" * 300 + "c")], "doc_id long, text string")
     kept = repeated_passages.remove_repeated_passages(docs, whole_characters=True).orderBy("doc_id").collect()
