@@ -86,6 +86,17 @@ def test_near_copies_share_a_class(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_near_copies_within_a_template_are_found(spark):
+    def page(own, pair=None):  # 430 shared words; a pair shares 28 more, in one block
+        both = [f"both{pair}-{i}" for i in range(28)] if pair is not None else [f"more{own}-{i}" for i in range(28)]
+        return " ".join([f"template{i}" for i in range(430)] + both + [f"own{own}-{i}" for i in range(42)])
+
+    texts = {i: page(i, i // 2) for i in range(120)} | {i: page(i) for i in range(120, 300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 if i < 120 else i for i in texts}
+
+
 def brute_force_kept(texts: list[bytes], length: int, keep_first: bool) -> list[bytes]:
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     before: set[bytes] = set()
