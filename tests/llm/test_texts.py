@@ -97,6 +97,16 @@ def test_near_copies_within_a_template_are_found(spark):
     assert got == {i: i - i % 2 if i < 120 else i for i in texts}
 
 
+def test_near_copies_may_repeat_a_phrase_more_often(spark):
+    texts = {}
+    for i in range(40):
+        common = " ".join(f"w{i // 2}-{k}" for k in range(200))
+        texts[i] = f"{common} " + f"again{i // 2} and again it says " * (60 if i % 2 else 10)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in texts}
+
+
 def brute_force_kept(texts: list[bytes], length: int, keep_first: bool) -> list[bytes]:
     seen = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
     before: set[bytes] = set()
