@@ -36,7 +36,9 @@ def data_files(files: DataFrame) -> DataFrame:
 
 
 def under(files: DataFrame, root: str) -> DataFrame:
-    """Files in ``root`` or any folder below it."""
+    """Files in ``root`` or any folder below it; an empty root stands for all folders."""
+    if not root:
+        return files
     root = root.rstrip("/")
     return files.filter((F.col("folder") == root) | F.col("folder").startswith(root + "/"))
 

@@ -680,11 +680,15 @@ def ratings_validation_job(spark: SparkSession, data_dir: str, out: str | None =
     return written.filter("outcome = 'quarantine'").drop("outcome")
 
 
-def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: str, load: str | None = None) -> DataFrame:
+def merge_latest_ratings(
+    spark: SparkSession, current: DataFrame, table_path: str, load: str | None = None, whole: bool = False
+) -> DataFrame:
     """Merge newly computed current ratings into a table keyed by (user_id, movie_id).
 
     The table is a folder of versions ``v=N/load=NAME``.  The stored row is
-    replaced when the new one is later (ts, then rating); event counts add up.
+    replaced when the new one is later (ts, then rating); event counts add up,
+    unless ``current`` comes from the ``whole`` log of events, whose counts hold
+    all earlier ones and replace them.
     The merge is written as the next version, so readers never see a
     half-written table; returns the newest version.  ``load`` names the input
     (by default a fingerprint of ``current``): a load that the table holds
@@ -707,6 +711,11 @@ def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: st
         newest = stored.filter(F.col("v") == version).select(*columns)
         if not stored.filter(F.col("load").cast("string") == load).isEmpty():
             return newest
+        if whole:
+            counted = current.select("user_id", "movie_id", F.lit(0).cast("bigint").alias("__uncounted"))
+            newest = newest.join(counted, ["user_id", "movie_id"], "left").withColumn(
+                "n_events", F.coalesce("__uncounted", "n_events")
+            ).select(*columns)
         current = _latest(newest.unionByName(current))
     target = f"{table_path.rstrip('/')}/v={version + 1}/load={load}"
     current.write.mode("errorifexists").parquet(target)
@@ -715,7 +724,7 @@ def merge_latest_ratings(spark: SparkSession, current: DataFrame, table_path: st
 
 def latest_user_ratings_job(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     current = latest_user_ratings(tables.ratings(spark, data_dir))
-    return merge_latest_ratings(spark, current, table or work_path(spark, "latest_user_ratings"))
+    return merge_latest_ratings(spark, current, table or work_path(spark, "latest_user_ratings"), whole=True)
 
 
 def movie_rating_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

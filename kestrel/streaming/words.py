@@ -230,6 +230,9 @@ def stream_batch_folders_job(
     spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     base = out or work_path(spark, "stream_batch_folders")
+    # A folder without rows carries the columns, as a feed without a word writes no folder of its own.
+    columns = "batch_id bigint, line_id bigint, word string, first_parity string, length_parity string, line string"
+    spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{base}/batches/columns")
     _run(start_batch_folders(read_line_stream(spark, data_dir), f"{base}/batches", f"{base}/_checkpoint", trigger))
     return spark.read.parquet(f"{base}/batches/*").select(
         F.regexp_extract(F.input_file_name(), r"batch=([^/]+)/", 1).alias("folder"),

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test data folders and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
@@ -8,17 +8,12 @@ import os
 os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
 os.environ.setdefault("OMP_NUM_THREADS", "1")
 
-import datetime as dt
-import math
 import tempfile
 
-import duckdb
 import pytest
 
 from kestrel.session import build_session
 
-TABLES = ["movies", "movie_users", "ratings", "acs_population", "cfs_freight", "follow_lines", "stream_lines", "landing_files"]
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -52,57 +47,3 @@ def odd() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows data folder")
     return path
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return float(f"{v:.8g}")
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, x if x is not None else 0) if not isinstance(x, tuple) else (False, x) for x in row)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) or isinstance(b, float):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
-    return a == b
-
-
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
-    """Multiset (or ordered) equality of two row lists with float tolerance."""
-    left = [tuple(_norm(v) for v in r) for r in spark_rows]
-    right = [tuple(_norm(v) for v in r) for r in duck_rows]
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs oracle {len(right)}"
-    if not ordered:
-        left.sort(key=_key)
-        right.sort(key=_key)
-    for i, (a, b) in enumerate(zip(left, right)):
-        assert len(a) == len(b), f"row {i}: widths differ {a} vs {b}"
-        assert all(_close(x, y) for x, y in zip(a, b)), f"row {i} differs: spark {a} vs oracle {b}"
-
-
-def compare_with_sql(df, data_dir: str, sql: str, ordered: bool = False):
-    rows = df.collect()
-    expected = duck(data_dir).execute(sql).fetchall()
-    assert_same_rows(rows, expected, ordered)
-    return rows

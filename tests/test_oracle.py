@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import compare_with_sql
+from sql_comparison import compare_with_sql
 from kestrel.plans import census, follows, landing, ratings
 from kestrel.streaming import words
 

@@ -90,6 +90,15 @@ def test_repeated_merge_changes_nothing(spark, sf001, tmp_path):
     assert "SortAggregate" not in plan
 
 
+def test_a_grown_log_counts_each_event_once(spark, tmp_path):
+    table, schema = str(tmp_path / "current"), "user_id bigint, movie_id bigint, rating double, ts bigint"
+    log = [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (2, 10, 5.0, 50)]
+    for events in (log[:2], log):
+        spark.createDataFrame(events, schema).write.mode("overwrite").parquet(f"{tmp_path}/ratings.parquet")
+        merged = ratings.latest_user_ratings_job(spark, str(tmp_path), table).collect()
+    assert sorted(tuple(r) for r in merged) == [(1, 10, 4.0, 200, 2), (2, 10, 5.0, 50, 1)]
+
+
 def test_equal_ratings_have_no_deviation(spark):
     rows = spark.createDataFrame([(1, 4.1)] * 700, "movie_id bigint, rating double")
     assert ratings.movie_rating_stddev(rows).first()["stddev"] == 0.0

@@ -100,3 +100,8 @@ def test_one_second_batches_over_a_folder_table_in_reverse_time_order(spark, sf0
     cols = ["window_start", "first_parity", "length_parity", "n"]
     expected = as_counter(words.class_counts_per_minute(words._classify_timed(tables.stream_lines(spark, sf001))), cols)
     assert as_counter(words.stream_class_counts_per_minute_job(spark, str(tmp_path)), cols) == expected
+
+
+def test_batch_folders_of_an_empty_feed_hold_no_row(spark, tmp_path):
+    spark.createDataFrame([], words.STREAM_LINES_SCHEMA).write.parquet(f"{tmp_path}/stream_lines.parquet")
+    assert words.stream_batch_folders_job(spark, str(tmp_path)).count() == 0
