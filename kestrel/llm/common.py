@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from kestrel.sources.tables import table_path
 
 # Rows handled at a time inside a task, so that long texts never pile up in a worker's memory.
 ROWS_AT_A_TIME = 256
+# Bytes of text handled at a time by operators that hold much more than the text itself.
+TEXT_AT_A_TIME = 1 << 20
 
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
@@ -42,6 +45,17 @@ def small_batches(batches: Iterable[pa.RecordBatch], rows: int = ROWS_AT_A_TIME)
             yield batch.slice(start, rows)
 
 
+def sized_batches(batches: Iterable[pa.RecordBatch], column: int, size: int = TEXT_AT_A_TIME) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices whose texts hold about ``size`` bytes, one row at least."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of an id written as text, modulo ``divisor``: a fold that never changes for an id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
