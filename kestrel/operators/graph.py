@@ -25,11 +25,11 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.iterate import Loop, cut_lineage, settle
+from kestrel.operators.iterate import Loop, cut_lineage, materialize, settle
+from kestrel.operators.joins import MOST_ROWS_OF_A_KEY, join_spread
 from kestrel.operators.ranking import ordered_index
 
 log = logging.getLogger(__name__)
@@ -73,33 +73,50 @@ def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return names, cut_lineage(pairs)
 
 
-def partitioned_on(df: DataFrame, key: str) -> DataFrame:
-    """``df`` checkpointed, then hash-partitioned on ``key`` with the shuffle partition count and cached.
+class SourceEdges:
+    """Edges cached for a loop that joins them on ``src`` in every round.
 
-    A loop that joins this table on ``key`` every round then shuffles only
-    its other, changing side.  Lost cache blocks are rebuilt from the
-    checkpoint files.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = cut_lineage(df).repartition(n, key).persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
-    return cached
-
-
-def transition_edges(pairs: DataFrame) -> DataFrame:
-    """The :func:`edge_pairs` with ``w`` = parallel edges / out-degree of src, hash-partitioned by src and cached.
-
-    The edge table is the largest input of every round.  Cached with the
-    shuffle's hash partitioning on ``src``, it already satisfies the
-    per-round join on ``src``, so a round shuffles only the vertex state to
-    meet it (or broadcasts the state when that is small), never the edges.
-    A checkpoint would drop the partitioning, so the checkpointed edges are
-    repartitioned and cached; lost cache blocks are rebuilt from the
-    checkpoint files, and the short cached plan keeps each round's plan small.
+    They are checkpointed, hash-partitioned on ``src`` with the shuffle
+    partition count and cached, so a round shuffles only its other, changing
+    side to meet them.  A source with more than ``most`` edges would fill one
+    partition.  The edges of such sources stay spread over all tasks instead,
+    and the few state rows of these sources are sent to them.  Lost cache
+    blocks are rebuilt from the checkpoint files.
     """
+
+    def __init__(self, edges: DataFrame, most: int | None = None):
+        edges = cut_lineage(edges)
+        counts = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > (most or MOST_ROWS_OF_A_KEY))
+        self.hubs, size = settle(counts.select("src"))
+        self.spread = None
+        if size["n"]:
+            self.spread = materialize(edges.join(F.broadcast(self.hubs), "src", "left_semi"))
+            edges = edges.join(F.broadcast(self.hubs), "src", "left_anti")
+        n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.pinned = materialize(edges.repartition(n, "src"))
+        self.pinned.count()
+
+    def join(self, state: DataFrame, one_row_each: bool = True) -> DataFrame:
+        """Every edge with the row of ``state`` (column ``src``) of its source.
+
+        With ``one_row_each`` a source has at most one row, so those of the hubs can be broadcast.
+        """
+        joined = self.pinned.join(state, "src")
+        if self.spread is None:
+            return joined
+        of_hubs = state.join(F.broadcast(self.hubs), "src", "left_semi")
+        return joined.unionByName(self.spread.join(F.broadcast(of_hubs) if one_row_each else of_hubs, "src"))
+
+    def release(self) -> None:
+        self.pinned.unpersist()
+        if self.spread is not None:
+            self.spread.unpersist()
+
+
+def transition_edges(pairs: DataFrame) -> SourceEdges:
+    """The :func:`edge_pairs` with ``w`` = parallel edges / out-degree of src, ready for joins on src."""
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out_deg"))
-    w = pairs.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w"))
-    return partitioned_on(w, "src")
+    return SourceEdges(join_spread(pairs, out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w")))
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -129,7 +146,7 @@ def pagerank(
     for _ in range(limit):
         # Messages and the previous state meet in one aggregation keyed by vertex, so
         # merging messages and updating the state cost a single shuffle.
-        messages = w.join(state.select(F.col("id").alias("src"), "rank"), "src").select(
+        messages = w.join(state.select(F.col("id").alias("src"), "rank")).select(
             F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("s"), F.lit(None).cast("double").alias("old")
         )
         previous = state.select("id", F.lit(0.0).alias("s"), F.col("rank").alias("old"))
@@ -149,7 +166,7 @@ def pagerank(
         F.col("name").alias("id"), (F.col("rank") * F.lit(float(n_vertices)) / F.col("__t")).alias("rank")
     ))
     loop.release()
-    w.unpersist()
+    w.release()
     return result
 
 
@@ -165,7 +182,7 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0
     together in one set of jobs, with an entry for each pair of a source and
     a vertex that it reaches; see :func:`best_reached` for many sources.
     """
-    w = transition_edges(edge_pairs(edges))
+    w = transition_edges(cut_lineage(edge_pairs(edges)))
     moving, row = settle(sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")), F.sum("r"))
     # All mass counts for the score of each vertex that it passes.  Rounds are folded into a
     # checkpointed running total every few rounds, so only a few rounds are ever held at once.
@@ -174,7 +191,7 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0
     loop = Loop(keep=True)
     while (row[0] or 0.0) > tol and alpha**loop.rounds > tol:
         moved = (
-            moving.join(w.withColumnRenamed("src", "id"), "id")
+            w.join(moving.withColumnRenamed("id", "src"), one_row_each=False)
             .groupBy("source", "dst")
             .agg(F.sum(F.col("r") * F.col("w") * F.lit(alpha)).alias("r"))
             .withColumnRenamed("dst", "id")
@@ -188,7 +205,7 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0
             loop.release()
     total = cut_lineage(reduce(DataFrame.unionByName, pending, total).groupBy("source", "id").agg(F.sum("p").alias("p")))
     loop.release()
-    w.unpersist()
+    w.release()
     totals = total.groupBy("source").agg(F.sum("p").alias("__t"))
     return cut_lineage(
         total.join(totals, "source").select("source", "id", (F.col("p") / F.col("__t")).alias("score"))
@@ -353,11 +370,11 @@ def strong_components(edges: DataFrame) -> DataFrame:
             break
         # Forward: colour = smallest id that reaches the vertex.
         colour = vertices.select("id", F.col("id").alias("colour"), F.lit(True).alias("changed"))
-        by_src = partitioned_on(pairs, "src")
+        by_src = SourceEdges(pairs)
         forward = Loop()
         while True:
             # Offers from vertices whose colour changed meet the current colours in one aggregation.
-            offers = by_src.join(colour.filter("changed").select(F.col("id").alias("src"), "colour"), "src").select(
+            offers = by_src.join(colour.filter("changed").select(F.col("id").alias("src"), "colour")).select(
                 F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("old"), F.col("colour").alias("offer")
             )
             current = colour.select("id", F.col("colour").alias("old"), F.lit(None).cast("bigint").alias("offer"))
@@ -374,7 +391,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         # Backward: from each root, walk against edges that stay inside one colour.
         c = cut_lineage(colour.select("id", "colour"))
         forward.release()
-        by_src.unpersist()
+        by_src.release()
         same = cut_lineage(
             pairs.join(c.withColumnsRenamed({"id": "src", "colour": "c_src"}), "src")
             .join(c.withColumnsRenamed({"id": "dst", "colour": "c_dst"}), "dst")

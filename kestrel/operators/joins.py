@@ -9,6 +9,8 @@ from kestrel.operators.iterate import settle
 
 # Largest number of rows a side may have to be shipped to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows of one key that a shuffle join may gather in one task.
+MOST_ROWS_OF_A_KEY = 100_000
 
 
 def join_small(
@@ -31,3 +33,18 @@ def join_small(
     if size["n"] <= max_rows:
         return large.join(F.broadcast(small), on, how)
     return large.join(small, on, how)
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", most: int = MOST_ROWS_OF_A_KEY) -> DataFrame:
+    """Join ``rows`` with ``lookup`` so that a key with very many rows does not gather them in one task.
+
+    Keys with more than ``most`` rows are few: at most one for each ``most``
+    rows.  Their part of ``lookup`` goes to the rows, size-checked like any
+    other broadcast, and all other keys take a shuffle join.  ``rows`` is read
+    three times, so pass a checkpointed or cached table.
+    """
+    hot, size = settle(rows.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > most).select(key))
+    if not size["n"]:
+        return rows.join(lookup, key, how)
+    spread = join_small(join_small(rows, hot, key, "left_semi"), join_small(lookup, hot, key, "left_semi"), key, how)
+    return spread.unionByName(join_small(rows, hot, key, "left_anti").join(lookup, key, how))

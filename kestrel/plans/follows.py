@@ -59,7 +59,7 @@ def parse_follow_lines(lines: DataFrame) -> DataFrame:
     return _parsed(lines).filter(~F.col("__na") & F.col("__ok")).select("line_id", "src", "dst")
 
 
-_EDGES_SQL = """
+EDGES_SQL = """
 parts AS (
   SELECT line_id, value, contains(value, 'N/A') AS na,
          string_split(string_split(value, ',')[2], chr(9)) AS p,
@@ -69,7 +69,7 @@ e AS (
   SELECT line_id, p[1] AS src, p[2] AS dst FROM parts
   WHERE NOT na AND has_field AND len(p) >= 2 AND p[1] <> '' AND p[2] <> '')"""
 
-PARSE_FOLLOW_LINES_SQL = f"WITH {_EDGES_SQL}\nSELECT line_id, src, dst FROM e"
+PARSE_FOLLOW_LINES_SQL = f"WITH {EDGES_SQL}\nSELECT line_id, src, dst FROM e"
 
 
 def follow_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +79,7 @@ def follow_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return vertices, edges
 
 
-FOLLOW_GRAPH_SQL = f"WITH {_EDGES_SQL}\nSELECT src, dst, 'follows' AS relationship FROM e"
+FOLLOW_GRAPH_SQL = f"WITH {EDGES_SQL}\nSELECT src, dst, 'follows' AS relationship FROM e"
 
 
 def follower_counts(edges: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def follower_counts(edges: DataFrame) -> DataFrame:
 
 
 FOLLOWER_COUNTS_SQL = f"""
-WITH {_EDGES_SQL},
+WITH {EDGES_SQL},
 v AS (SELECT src AS name FROM e UNION SELECT dst FROM e)
 SELECT v.name,
        (SELECT count(*) FROM e WHERE e.dst = v.name) AS followers,
@@ -123,7 +123,7 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
 
 
 MUTUAL_FOLLOWS_SQL = f"""
-WITH {_EDGES_SQL},
+WITH {EDGES_SQL},
 p AS (SELECT src, dst, count(*) AS n FROM e WHERE src <> dst GROUP BY ALL)
 SELECT x.src AS a, x.dst AS b, x.n AS a_to_b, y.n AS b_to_a
 FROM p x JOIN p y ON x.src = y.dst AND x.dst = y.src WHERE x.src < x.dst
@@ -151,7 +151,7 @@ def edge_quality_report(lines: DataFrame) -> DataFrame:
 
 
 EDGE_QUALITY_REPORT_SQL = f"""
-WITH {_EDGES_SQL}
+WITH {EDGES_SQL}
 SELECT (SELECT count(*) FROM follow_lines) AS n_lines,
        (SELECT count(*) FROM parts WHERE na) AS n_na,
        (SELECT count(*) FROM parts WHERE NOT na) - (SELECT count(*) FROM e) AS n_malformed,
@@ -272,7 +272,7 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_follow_lines(tables.follow_lines(spark, data_dir)).select("src", "dst")
 
 
-def _on_edges(spark: SparkSession, data_dir: str, op) -> DataFrame:
+def on_edges(spark: SparkSession, data_dir: str, op) -> DataFrame:
     """Run ``op`` on the parsed edges, cached while it runs and released afterwards.
 
     The iterative operators return checkpointed results, so releasing the
@@ -330,30 +330,30 @@ def char_sum_id_collisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def influence_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _on_edges(spark, data_dir, influence_depth)
+    return on_edges(spark, data_dir, influence_depth)
 
 
 def influence_depth_capped_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _on_edges(spark, data_dir, influence_depth_capped)
+    return on_edges(spark, data_dir, influence_depth_capped)
 
 
 def follower_chain_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _on_edges(spark, data_dir, follower_chain_depth)
+    return on_edges(spark, data_dir, follower_chain_depth)
 
 
 def user_pagerank_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """PageRank to tolerance 0.0001, saved as text lines."""
-    ranks = _on_edges(spark, data_dir, user_pagerank)
+    ranks = on_edges(spark, data_dir, user_pagerank)
     write_lines(ranks, out or work_path(spark, "user_pagerank"))
     return ranks
 
 
 def pagerank_fixed_rounds_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _on_edges(spark, data_dir, pagerank_fixed_rounds)
+    return on_edges(spark, data_dir, pagerank_fixed_rounds)
 
 
 def top_pagerank_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _on_edges(spark, data_dir, top_pagerank_users)
+    return on_edges(spark, data_dir, top_pagerank_users)
 
 
 def personalized_rank_from_user_job(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
@@ -362,27 +362,27 @@ def personalized_rank_from_user_job(spark: SparkSession, data_dir: str, source:
         src = spark.createDataFrame([(source,)], "id string") if source else most_followed(edges)
         return personalized_rank_from_user(edges, src)
 
-    return _on_edges(spark, data_dir, run)
+    return on_edges(spark, data_dir, run)
 
 
 def recommend_user_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Recommendations for every user, also saved as ``name|score`` text lines."""
-    rec = _on_edges(spark, data_dir, lambda e: recommend_user(e).checkpoint())
+    rec = on_edges(spark, data_dir, lambda e: recommend_user(e).checkpoint())
     write_lines(rec, out or work_path(spark, "recommend_user"), cols=["name", "score"], sep="|")
     return rec
 
 
 def strong_component_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _on_edges(spark, data_dir, strong_component_labels)
+    return on_edges(spark, data_dir, strong_component_labels)
 
 
 def strong_groups_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Member lists of the strong components, also saved as text lines."""
-    groups = strong_groups(_on_edges(spark, data_dir, strong_component_labels)).checkpoint()
+    groups = strong_groups(on_edges(spark, data_dir, strong_component_labels)).checkpoint()
     lines = groups.select("component", F.array_join("members", ",").alias("members"), "size")
     write_lines(lines, out or work_path(spark, "strong_groups"))
     return groups
 
 
 def strong_component_sizes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return strong_component_sizes(_on_edges(spark, data_dir, strong_component_labels))
+    return strong_component_sizes(on_edges(spark, data_dir, strong_component_labels))
