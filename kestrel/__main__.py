@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from kestrel.plans import bias_model, census, follows, job_outputs, landing, ratings
+from kestrel.plans import bias_model, census, circles, follows, job_outputs, landing, ratings, taste
 from kestrel.session import build_session
-from kestrel.streaming import words
+from kestrel.streaming import feeds, words
 
-MODULES = [ratings, bias_model, census, job_outputs, landing, follows, words]
+MODULES = [ratings, taste, bias_model, census, job_outputs, landing, follows, circles, words, feeds]
 
 
 def available_jobs() -> dict:

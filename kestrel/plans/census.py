@@ -334,3 +334,56 @@ FROM t
 
 def state_naics_tons_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state_naics_tons(tables.cfs_freight(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- drill-down reports
+
+
+def freight_cube(freight: DataFrame) -> DataFrame:
+    """Integer tonnage for every subset of state, industry and mode, null where the subset leaves a column out.
+
+    The rows are added up by all three columns first, so that only these totals are copied for the eight groupings.
+    """
+    dimensions = ["geo_id", "naics", "mode"]
+    finest = clean_state_freight(freight).groupBy(*dimensions).agg(F.count(F.lit(1)).alias("rows"), F.sum("tons").alias("tons"))
+    grand = finest.agg(F.sum("tons").cast("double").alias("__grand"))
+    cube = finest.cube(*dimensions).agg(F.sum("rows").alias("n_rows"), F.sum("tons").alias("total_tons"))
+    return cube.crossJoin(F.broadcast(grand)).select(
+        *dimensions, "n_rows", "total_tons", F.try_divide(F.col("total_tons").cast("double"), "__grand").alias("share")
+    )
+
+
+FREIGHT_CUBE_SQL = f"""
+WITH f AS ({CLEAN_STATE_FREIGHT_SQL})
+SELECT geo_id, naics, mode, count(*) AS n_rows, CAST(sum(tons) AS BIGINT) AS total_tons, sum(tons) / nullif((SELECT sum(tons) FROM f), 0) AS share
+FROM f GROUP BY CUBE (geo_id, naics, mode) HAVING count(*) > 0
+"""
+
+
+def freight_haul_profile(freight: DataFrame) -> DataFrame:
+    """Average distance and value of a ton for every industry and mode, from state rows with all three measures."""
+    measures = ["tons", "value", "ton_miles"]
+    parsed = freight.filter(is_state("geo_id")).select("naics", "mode", *(plain_decimal(m).alias(m) for m in measures)).dropna(subset=measures)
+    totals = parsed.groupBy("naics", "mode").agg(F.count(F.lit(1)).alias("n_rows"), *(F.sum(m).alias(f"total_{m}") for m in measures))
+    return totals.withColumns({
+        "avg_distance": F.try_divide("total_ton_miles", "total_tons"), "value_per_ton": F.try_divide("total_value", "total_tons"),
+    })
+
+
+FREIGHT_HAUL_PROFILE_SQL = """
+WITH f AS (
+  SELECT naics, mode, CAST(tons AS DOUBLE) AS t, CAST(value AS DOUBLE) AS v, CAST(ton_miles AS DOUBLE) AS m
+  FROM (SELECT * FROM cfs_freight WHERE starts_with(geo_id, '0400000US') AND regexp_full_match(tons, '[0-9]+([.][0-9]+)?')
+        AND regexp_full_match(value, '[0-9]+([.][0-9]+)?') AND regexp_full_match(ton_miles, '[0-9]+([.][0-9]+)?')))
+SELECT naics, mode, count(*) AS n_rows, sum(t) AS total_tons, sum(v) AS total_value, sum(m) AS total_ton_miles,
+       sum(m) / nullif(sum(t), 0) AS avg_distance, sum(v) / nullif(sum(t), 0) AS value_per_ton
+FROM f GROUP BY ALL
+"""
+
+
+def freight_cube_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freight_cube(tables.cfs_freight(spark, data_dir))
+
+
+def freight_haul_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return freight_haul_profile(tables.cfs_freight(spark, data_dir))

@@ -202,7 +202,7 @@ def latest_window_counts(spark: SparkSession, out: str) -> DataFrame:
 # =========================================================================== jobs over a data folder
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Let a query work off everything that its source holds, then stop it."""
     try:
         query.processAllAvailable()
@@ -215,7 +215,7 @@ def classify_words_job(
 ) -> DataFrame:
     """Run the streaming classification over the stored feed and return every word row written."""
     base = out or work_path(spark, "classify_words")
-    _run(start_classify_words(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
+    run_to_end(start_classify_words(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
     return spark.read.parquet(f"{base}/rows").select("line_id", "word", "first_parity", "length_parity")
 
 
@@ -233,7 +233,7 @@ def stream_batch_folders_job(
     # A folder without rows carries the columns, as a feed without a word writes no folder of its own.
     columns = "batch_id bigint, line_id bigint, word string, first_parity string, length_parity string, line string"
     spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{base}/batches/columns")
-    _run(start_batch_folders(read_line_stream(spark, data_dir), f"{base}/batches", f"{base}/_checkpoint", trigger))
+    run_to_end(start_batch_folders(read_line_stream(spark, data_dir), f"{base}/batches", f"{base}/_checkpoint", trigger))
     return spark.read.parquet(f"{base}/batches/*").select(
         F.regexp_extract(F.input_file_name(), r"batch=([^/]+)/", 1).alias("folder"),
         "batch_id", "line_id", "word", "first_parity", "length_parity", "line",
@@ -244,7 +244,7 @@ def stream_class_counts_job(
     spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     base = out or work_path(spark, "stream_class_counts")
-    _run(start_class_counts(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
+    run_to_end(start_class_counts(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
     return spark.read.parquet(f"{base}/counts")
 
 
@@ -252,5 +252,5 @@ def stream_class_counts_per_minute_job(
     spark: SparkSession, data_dir: str, out: str | None = None, trigger: dict = ONE_SECOND
 ) -> DataFrame:
     base = out or work_path(spark, "stream_class_counts_per_minute")
-    _run(start_class_counts_per_minute(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
+    run_to_end(start_class_counts_per_minute(read_line_stream(spark, data_dir), base, f"{base}/_checkpoint", trigger))
     return latest_window_counts(spark, base)

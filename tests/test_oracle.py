@@ -6,7 +6,7 @@ import pytest
 
 from sql_comparison import compare_with_sql
 from kestrel.plans import census, follows, landing, ratings
-from kestrel.streaming import words
+from kestrel.streaming import feeds, words
 
 # (job, reference SQL, rows must come in the SQL's order)
 CASES = {
@@ -47,6 +47,10 @@ CASES = {
     "state_tons_share": (census.state_tons_share_job, census.STATE_TONS_SHARE_SQL, False),
     "tons_per_capita": (census.tons_per_capita_job, census.TONS_PER_CAPITA_SQL, False),
     "state_mode_tons": (census.state_mode_tons_job, census.STATE_MODE_TONS_SQL, False),
+    "freight_cube": (census.freight_cube_job, census.FREIGHT_CUBE_SQL, False),
+    "freight_haul_profile": (census.freight_haul_profile_job, census.FREIGHT_HAUL_PROFILE_SQL, False),
+    "stream_trending_words": (feeds.stream_trending_words_job, feeds.STREAM_TRENDING_WORDS_SQL, False),
+    "stream_feed_sessions": (feeds.stream_feed_sessions_job, feeds.STREAM_FEED_SESSIONS_SQL, False),
     "file_manifest": (landing.file_manifest_job, landing.FILE_MANIFEST_SQL, False),
     "batch_files": (landing.batch_files_job, landing.BATCH_FILES_SQL, False),
     "parse_rating_files": (landing.parse_rating_files_job, landing.PARSE_RATING_FILES_SQL, False),

@@ -7,8 +7,9 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from sql_comparison import assert_same_rows, duck
 
-from kestrel.streaming import words
+from kestrel.streaming import feeds, words
 
 
 @pytest.fixture()
@@ -105,3 +106,37 @@ def test_one_second_batches_over_a_folder_table_in_reverse_time_order(spark, sf0
 def test_batch_folders_of_an_empty_feed_hold_no_row(spark, tmp_path):
     spark.createDataFrame([], words.STREAM_LINES_SCHEMA).write.parquet(f"{tmp_path}/stream_lines.parquet")
     assert words.stream_batch_folders_job(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("start, read, sql", [
+    (feeds.start_word_totals, feeds.trending_words, feeds.STREAM_TRENDING_WORDS_SQL),
+    (feeds.start_feed_sessions, lambda spark, out: spark.read.parquet(out), feeds.STREAM_FEED_SESSIONS_SQL),
+])
+def test_second_delivery_and_restart_change_nothing(spark, sf001, feed, tmp_path, start, read, sql):
+    folder, add_rest = feed
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def deliver_again():
+        # The whole feed once more, the newest lines first.
+        table = pq.read_table(os.path.join(sf001, "stream_lines.parquet")).sort_by([("line_id", "descending")])
+        pq.write_table(table, os.path.join(folder, "lines-3.parquet"))
+
+    for step in (lambda: None, add_rest, deliver_again):
+        step()
+        start(words.read_line_stream(spark, folder, "lines-*"), out, ckpt, words.AVAILABLE_NOW).awaitTermination()
+    assert_same_rows(read(spark, out).collect(), duck(sf001).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("job", [feeds.stream_trending_words_job, feeds.stream_feed_sessions_job])
+def test_empty_feed_gives_no_row(spark, tmp_path, job):
+    spark.createDataFrame([], words.STREAM_LINES_SCHEMA).write.parquet(f"{tmp_path}/stream_lines.parquet")
+    assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_sessions_end_after_more_than_the_gap(spark, tmp_path):
+    # Made-up lines: exactly five minutes apart, then one microsecond more; the last one comes late and joins two sessions.
+    times = ["10:00:00", "10:05:00", "10:10:00.000001", "11:00:00", "11:08:00", "11:04:00"]
+    rows = spark.createDataFrame([(i, f"2026-06-01 {t}", "f", "") for i, t in enumerate(times)], "line_id long, t string, source string, value string")
+    rows.selectExpr("line_id", "CAST(t AS TIMESTAMP) AS received_at", "source", "value").write.parquet(f"{tmp_path}/stream_lines.parquet")
+    got = feeds.stream_feed_sessions_job(spark, str(tmp_path)).selectExpr("date_format(session_start, 'HH:mm')", "date_format(session_end, 'HH:mm')", "n_lines")
+    assert sorted(tuple(r) for r in got.collect()) == [("10:00", "10:05", 2), ("10:10", "10:10", 1), ("11:00", "11:08", 3)]
