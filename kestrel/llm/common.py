@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,22 @@ def sized_batches(batches: Iterable[pa.RecordBatch], column: int, size: int = TE
             start = stop
 
 
+_held: dict = {}
+
+
+def worker_memory(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What all tasks of one kind share in a worker process, made once; what tasks of other kinds left there is dropped."""
+    if key not in _held:
+        _held.clear()
+        _held[key] = make()
+    return _held[key]
+
+
+def release_worker_memory() -> None:
+    """Drop what earlier tasks left in this worker process, for tasks that need the memory themselves."""
+    _held.clear()
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of an id written as text, modulo ``divisor``: a fold that never changes for an id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor

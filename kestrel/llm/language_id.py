@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.common import hashed_sample, id_remainder, read_columns, small_batches
+from kestrel.llm.common import hashed_sample, id_remainder, read_columns, release_worker_memory, small_batches
 
 WINDOW = 512
 UNDETERMINED = "und"
@@ -151,6 +151,7 @@ def identify_languages(docs: DataFrame, model: ByteConvNet, id_col: str = "doc_i
     """
 
     def predict(batches):
+        release_worker_memory()
         tables = model.pair_tables()
         for batch in small_batches(batches):
             ids, texts = batch.column(0), batch.column(1).to_pylist()

@@ -306,8 +306,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, keep_first:
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without any 400-byte string that occurs more than once."""
+    """What is left of every document without any 400-byte string that occurs more than once.
+
+    ``text`` is the rest as text; a character that lost some of its bytes shows as a replacement mark.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return remove_repeated_passages(read_documents(spark, data_dir), keep_first=False).select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 import struct
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from kestrel.llm.common import worker_memory
+
 # Bytes of remembered words and ids in one worker, before it starts afresh.
 MEMORY_BYTES = 350_000_000
 # Python splits at these characters, but tokenizers count them as symbols.
@@ -58,7 +59,6 @@ class WordEncoder:
         ]
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(path: str) -> WordEncoder:
     """The encoder that all tasks of one worker process share."""
-    return WordEncoder(path)
+    return worker_memory(("words", path), lambda: WordEncoder(path))
