@@ -171,3 +171,40 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
         "a/b/c/y.py": ("CC-BY-NC-4.0", "a/b/COPYING"), "a/b/z.py": ("Apache-2.0", "a/b/z.py"), "a/b/w.py": ("CC-BY-NC-4.0", "a/b/COPYING"),
     }
     assert license_scan.scan_licenses(rows.limit(0)).count() == 0
+
+
+# Standard headers as they stand in source files, wrapped by comment marks; the code below them is made up.
+MPL_HEADER = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+int main() { return the_answer_of(40, 2); }
+"""
+GPL_HEADER = """#!/bin/sh
+# Copyright (C) 2020 A. Person
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+echo "and this is the code"
+"""
+
+
+def test_whole_licences_and_wrapped_headers_are_recognised(spark):
+    whole = {name: text for name, text in license_scan.license_templates() if len(text) > 900 and "\n" in text}
+    assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0"} <= whole.keys()
+    # Holders differ from file to file, and so do line breaks.
+    files = [(f"{name}/LICENSE", "Copyright 2021 The Example Authors\n" + " ".join(text.split())) for name, text in whole.items()]
+    files += [("m.c", MPL_HEADER), ("g2.sh", GPL_HEADER.format(2)), ("g3.sh", GPL_HEADER.format(3)), ("prose/LICENSE", prose(5, 3000)), ("long/notes.txt", prose(6, 30_000))]
+    rows = spark.createDataFrame([*files, files[0]], "path string, text string").selectExpr("*", "1 as word", "'x' as notice")
+    found = license_scan.scan_licenses(rows).collect()
+    got = {r.path: r.license for r in found}
+    assert len(found) == len(got) == len(files)
+    assert got == {f"{name}/LICENSE": name for name in whole} | {
+        "m.c": "MPL-2.0", "g2.sh": "GPL-2.0", "g3.sh": "GPL-3.0", "prose/LICENSE": None, "long/notes.txt": None,
+    }
