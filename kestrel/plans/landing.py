@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.parsing import PLAIN_INT
+from kestrel.functions.parsing import PLAIN_INT, plain_int
 from kestrel.functions.text import file_lines
+from kestrel.operators.iterate import cut_lineage
 from kestrel.operators.ranking import ordered_index
-from kestrel.plans.ratings import lowest_rating
+from kestrel.plans.ratings import lowest_rating, valid_ratings
 from kestrel.session import work_path
 from kestrel.sinks.text import write_by_outcome, write_lines
 from kestrel.sources import tables
@@ -169,6 +170,59 @@ FROM p WHERE len(f) = 4 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_
 """
 
 
+def landed_ratings(files: DataFrame) -> DataFrame:
+    """Ratings (user_id, movie_id, rating, ts) of 1 to 5 stars from the '::' lines of all files that are not hidden."""
+    shown = files.filter(~F.col("name").startswith("_") & ~F.col("name").startswith("."))
+    fields = F.split("value", "::")
+    lines = shown.select(F.explode(file_lines("body")).alias("value")).filter(F.size(fields) == 4)
+    numbers = lines.select(*(plain_int(F.get(fields, i)).alias(name) for i, name in enumerate(RATING_FIELDS))).dropna()
+    return numbers.filter(F.col("rating").between(1, 5)).withColumn("rating", F.col("rating").cast("double"))
+
+
+def load_landed_ratings(files: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(merged, report): the ratings after loading the landed files into ``current``, and what each landed one did.
+
+    On either side and between them the latest rating of a user and movie
+    wins, at equal times the greatest.  ``merged`` has one row (user_id,
+    movie_id, rating, ts) for each user and movie of either side.  ``report``
+    has one for each landed user and movie: ``change`` is 'new', 'replaced' or
+    'kept', so loading the same files into ``merged`` again keeps everything.
+    Invalid ratings of either side do not count.
+
+    Both sides are added up in one grouping, so a pair with very many ratings
+    shrinks inside each task before anything is shuffled.
+    """
+    rating, pair = F.struct("ts", "rating"), ["user_id", "movie_id"]
+    landed = landed_ratings(files).select(*pair, rating.alias("landed"))
+    held = valid_ratings(current).select(*pair, rating.alias("current"))
+    sides = landed.unionByName(held, allowMissingColumns=True)
+    latest = cut_lineage(sides.groupBy("user_id", "movie_id").agg(F.max("landed").alias("landed"), F.max("current").alias("current")))
+    merged = latest.withColumn("best", F.greatest("landed", "current")).select("user_id", "movie_id", "best.rating", "best.ts")
+    change = F.when(F.col("current").isNull(), "new").when(F.col("landed") > F.col("current"), "replaced").otherwise("kept")
+    report = latest.filter("landed is not null").select(
+        "user_id", "movie_id", F.col("landed.rating").alias("landed_rating"), F.col("landed.ts").alias("landed_ts"),
+        F.col("current.rating").alias("current_rating"), F.col("current.ts").alias("current_ts"), change.alias("change"),
+    )
+    return merged, report
+
+
+LOAD_LANDED_RATINGS_SQL = """
+WITH v AS (SELECT unnest(string_split(replace(body, chr(13) || chr(10), chr(10)), chr(10))) AS value FROM landing_files
+           WHERE NOT starts_with(name, '_') AND NOT starts_with(name, '.')),
+f AS (SELECT string_split(value, '::') AS f FROM v WHERE regexp_full_match(value, '-?[0-9]+::-?[0-9]+::-?[0-9]+::-?[0-9]+')),
+n AS (SELECT TRY_CAST(f[1] AS BIGINT) AS user_id, TRY_CAST(f[2] AS BIGINT) AS movie_id, TRY_CAST(f[3] AS DOUBLE) AS rating,
+             TRY_CAST(f[4] AS BIGINT) AS ts FROM f),
+l AS (SELECT * FROM n WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND ts IS NOT NULL AND rating BETWEEN 1 AND 5
+      QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC, rating DESC) = 1),
+c AS (SELECT * FROM ratings WHERE rating IN (1, 2, 3, 4, 5)
+      QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1)
+SELECT l.user_id, l.movie_id, l.rating AS landed_rating, l.ts AS landed_ts, c.rating AS current_rating, c.ts AS current_ts,
+       CASE WHEN c.rating IS NULL THEN 'new' WHEN c.ts IS NULL OR l.ts > c.ts OR (l.ts = c.ts AND l.rating > c.rating) THEN 'replaced'
+            ELSE 'kept' END AS change
+FROM l LEFT JOIN c USING (user_id, movie_id)
+"""
+
+
 # =========================================================================== jobs over a data folder
 
 
@@ -218,3 +272,10 @@ def parse_rating_files_job(
         raise ValueError(f"unparsable rating line {bad.path}:{bad.line_no}")
     written = write_by_outcome(checked, out or work_path(spark, "parse_rating_files"))
     return written.filter("outcome = 'parsed'").select("path", "line_no", *RATING_FIELDS)
+
+
+def load_landed_ratings_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the merged ratings table to a new folder; return what each landed rating changed."""
+    merged, report = load_landed_ratings(tables.landing_files(spark, data_dir), tables.ratings(spark, data_dir))
+    merged.write.mode("errorifexists").parquet(out or work_path(spark, "load_landed_ratings"))
+    return report

@@ -54,6 +54,7 @@ CASES = {
     "file_manifest": (landing.file_manifest_job, landing.FILE_MANIFEST_SQL, False),
     "batch_files": (landing.batch_files_job, landing.BATCH_FILES_SQL, False),
     "parse_rating_files": (landing.parse_rating_files_job, landing.PARSE_RATING_FILES_SQL, False),
+    "load_landed_ratings": (landing.load_landed_ratings_job, landing.LOAD_LANDED_RATINGS_SQL, False),
     "parse_follow_lines": (follows.parse_follow_lines_job, follows.PARSE_FOLLOW_LINES_SQL, False),
     "follow_graph": (follows.follow_graph_job, follows.FOLLOW_GRAPH_SQL, False),
     "follower_counts": (follows.follower_counts_job, follows.FOLLOWER_COUNTS_SQL, False),
