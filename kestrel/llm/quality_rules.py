@@ -1,10 +1,10 @@
-"""Keep documents that read like trusted text: counting rules, then a likelihood ratio of word pairs.
+"""Keep documents that read like trusted text: counting rules, then a likelihood ratio of words and word pairs.
 
-All work is done by built-in column functions.  Pairs of neighbouring words'
-endings are hashed into a fixed number of buckets and counted once over the trusted documents and once
-over the whole corpus.  A document's score is the mean log ratio of the two
-shares over its pairs, so long and short documents compare; it is kept from a
-fixed score on.
+All work is done by built-in column functions.  Words and pairs of neighbouring
+words are hashed into a fixed number of buckets and counted once over the
+trusted documents and once over the whole corpus.  A document's score is the
+mean log ratio of the two shares over its words and pairs, so long and short
+documents compare; it is kept from a fixed score on.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from kestrel.llm.common import read_columns, read_documents
 from kestrel.operators.joins import join_small
 from kestrel.session import checkpoint_root
 
-BUCKETS = 8192
-ENDING = 3
+BUCKETS = 65536
 KEEP_FROM = -0.1
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
@@ -33,25 +32,32 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), " "), "")
 
 
-def _pair_buckets(words: str, buckets: int) -> str:
-    """SQL for the bucket of each pair of neighbouring words' endings; the last word pairs with nothing.
+def _word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _bucket(*hashes: str, buckets: int) -> str:
+    return f"pmod(hash({', '.join(hashes)}), {buckets})"
 
-    Endings carry grammar, case and punctuation, and rare words have them in common.
-    """
-    ending = lambda w: f"substring({w}, -{ENDING}, {ENDING})"
-    return f"transform({words}, (w, i) -> pmod(hash({ending('w')}, {ending(f'get({words}, i + 1)')}), {buckets}))"
 
+def _next(hashes: str) -> str:
+    """SQL for the hash of the word after word i; the last word pairs with nothing."""
+    return f"coalesce(get({hashes}, i + 1), 0L)"
 
-def pair_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
-    """For each bucket: log of its share among trusted documents' pairs over its share in the corpus.
+
+def gram_log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
+    """For each bucket: log of its share among trusted documents' words and pairs over its share in the corpus.
 
     One is added to every count, so an empty corpus or trusted set gives zeros
     or mild values instead of failing.
     """
     known = trusted_ids.select(F.col(id_col).alias("id")).distinct().withColumn("trusted", F.lit(1))
     rows = join_small(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), known, "id", "left")
-    pairs = rows.select("trusted", words_of(F.col("text")).alias("words")).select("trusted", F.explode(F.expr(_pair_buckets("words", buckets))).alias("bucket"))
-    counts = {r["bucket"]: r for r in pairs.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect()}
+    word, pair = _bucket("h", buckets=buckets), _bucket("h", _next("hashes"), buckets=buckets)
+    grams = rows.select("trusted", _word_hashes(words_of(F.col("text"))).alias("hashes")).select(
+        "trusted", F.explode(F.expr(f"concat(transform(hashes, h -> {word}), transform(hashes, (h, i) -> {pair}))")).alias("bucket")
+    )
+    counts = {r["bucket"]: r for r in grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect()}
     n, t = (sum(r[c] for r in counts.values()) + buckets for c in ("n", "t"))
     of = lambda b, c: counts[b][c] + 1 if b in counts else 1
     return [round(math.log(of(b, "t") / t) - math.log(of(b, "n") / n), 5) for b in range(buckets)]
@@ -78,7 +84,9 @@ def apply_rules(docs: DataFrame, log_ratios: list[float], keep_from: float = KEE
     """
     ordered, places, covered = _repeated_words("grams", "ordered", "places")
     window = ", ".join(f"get(hashes, i + {k})" for k in range(WINDOW_WORDS))
-    ratios = f"array({', '.join(f'{r}D' for r in log_ratios)})"
+    # One constant, as an array of so many literals takes long to plan.
+    ratios = f"cast(split('{' '.join(map(str, log_ratios))}', ' ') as array<double>)"
+    word, pair = (_bucket(*h, buckets=len(log_ratios)) for h in (("h",), ("h", _next("hashes"))))
     text = F.col("text")
     return (
         docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -88,15 +96,15 @@ def apply_rules(docs: DataFrame, log_ratios: list[float], keep_from: float = KEE
             "id", "words", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
+            _word_hashes(F.col("words")).alias("hashes"),
         )
         .withColumn("grams", F.expr(f"if(n_words < {WINDOW_WORDS}, array(), transform(sequence(0, cast(n_words as int) - {WINDOW_WORDS}), i -> xxhash64({window})))"))
         .withColumn("ordered", F.expr(ordered))
         .withColumn("places", F.expr(places))
         .withColumn("n_repeat_words", F.expr(covered))
         .withColumn("base_failed", (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
-        .withColumn("total", F.expr(f"aggregate({_pair_buckets('words', len(log_ratios))}, 0D, (s, b) -> s + get({ratios}, b))"))
-        .withColumn("score", F.when(F.col("n_words") > 0, F.col("total") / F.col("n_words")).otherwise(0.0))
+        .withColumn("total", F.expr(f"aggregate(transform(hashes, (h, i) -> get({ratios}, {word}) + get({ratios}, {pair})), 0D, (s, r) -> s + r)"))
+        .withColumn("score", F.when(F.col("n_words") > 0, F.col("total") / (2 * F.col("n_words"))).otherwise(0.0))
         .select(
             F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (~F.col("base_failed") & (F.col("score") >= keep_from)).alias("kept"), "score",
@@ -109,4 +117,4 @@ def document_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     docs = read_documents(spark, data_dir)
     trusted = read_columns(spark, data_dir, "labels", "doc_id", "quality", "toxic").filter("quality = 1 and not toxic <=> 1")
-    return apply_rules(docs, pair_log_ratios(docs, trusted))
+    return apply_rules(docs, gram_log_ratios(docs, trusted))

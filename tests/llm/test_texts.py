@@ -20,7 +20,7 @@ def ids_of(path, texts):
 
 
 def test_rules_count_like_brute_force(spark, odd_docs, odd_texts, no_docs):
-    got = {r.doc_id: r for r in quality_rules.apply_rules(odd_docs, quality_rules.pair_log_ratios(odd_docs, odd_docs.filter("doc_id = 5"), 64)).collect()}
+    got = {r.doc_id: r for r in quality_rules.apply_rules(odd_docs, quality_rules.gram_log_ratios(odd_docs, odd_docs.filter("doc_id = 5"), 64)).collect()}
     assert got.keys() == odd_texts.keys()
     for i, text in odd_texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -31,7 +31,21 @@ def test_rules_count_like_brute_force(spark, odd_docs, odd_texts, no_docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
         assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
         assert r.base_failed == (len(words) < 20 or 100 * len(covered) > 30 * len(words)) and not (r.kept and r.base_failed)
-    assert quality_rules.apply_rules(no_docs, quality_rules.pair_log_ratios(no_docs, no_docs, 64)).count() == 0
+    assert quality_rules.apply_rules(no_docs, quality_rules.gram_log_ratios(no_docs, no_docs, 64)).count() == 0
+
+
+def test_ratio_compares_whole_words_and_pairs(spark):
+    """Made-up texts whose words end alike: only whole words and their order tell trusted from other text."""
+    texts = {1: "b_a d_a " * 3, 2: "d_a c_a " * 3, 3: "c_a b_a " * 3, 4: "b_a", 5: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    ratios = quality_rules.gram_log_ratios(docs, docs.filter("doc_id = 1"), 1 << 16)
+    score = {r.doc_id: r.score for r in quality_rules.apply_rules(docs, ratios).collect()}
+    grams = {i: [*w, *zip(w, [*w[1:], None])] for i, w in ((i, t.split()) for i, t in texts.items())}
+    every, trusted = Counter(g for gs in grams.values() for g in gs), Counter(grams[1])
+    share = lambda counts, g: (counts[g] + 1) / (sum(counts.values()) + (1 << 16))
+    for i, gs in grams.items():
+        wanted = np.mean([np.log(share(trusted, g) / share(every, g)) for g in gs]) if gs else 0.0
+        assert score[i] == pytest.approx(wanted, abs=1e-4)
 
 
 def test_chunked_encoding_equals_the_tokenizer(odd_docs, odd_texts, no_docs):
