@@ -111,6 +111,21 @@ def test_near_copies_within_a_template_are_found(spark):
     assert got == {i: i - i % 2 if i < 120 else i for i in texts}
 
 
+@pytest.mark.parametrize("template", [0, 100, 250, 320])
+def test_few_sketches_find_near_copies_beside_a_centre(template):
+    """Made-up shingles: two texts of 400 that differ in 44 each, and a centre with ``template`` of what they share."""
+    rng = np.random.default_rng(template)
+    met = 0
+    for _ in range(300):
+        shared, a, b = np.split(rng.integers(0, 1 << 63, 444, dtype=np.uint64), [356, 400])
+        beside = [np.r_[shared[template:], own] for own in (a, b)]
+        assert near_duplicates.ordered_similarity(*(np.r_[shared, own] for own in (a, b))) >= 0.8
+        keys = [near_duplicates.sketch(x, near_duplicates.sketches_needed(len(x), 400), 1) for x in beside]
+        met += bool(set(keys[0].tolist()) & set(keys[1].tolist()))
+    assert met >= 0.97 * 300
+    assert near_duplicates.sketches_needed(400, 400) < near_duplicates.sketches_needed(150, 400) <= near_duplicates.SKETCHES_BESIDE
+
+
 def test_near_copies_may_repeat_a_phrase_more_often(spark):
     texts = {}
     for i in range(40):
