@@ -12,6 +12,7 @@ from sql_comparison import compare_with_sql
 from kestrel.operators import circles as C
 from kestrel.operators import graph as G
 from kestrel.operators import joins
+from kestrel.operators.blocks import reach_in_two_steps
 from kestrel.plans import circles, follows
 from kestrel.sources import tables
 
@@ -86,6 +87,17 @@ def test_reach(graph, made_up):
     assert {r.name: r.reach for r in circles.follower_reach_two_hops(graph).collect()} == expected
 
 
+def test_paths_of_two_steps_never_become_rows(spark):
+    """300 users follow a hub that follows 300 others: 90,000 paths, which no join may write out, in one block or in many."""
+    edges = [(f"f{i}", "hub") for i in range(300)] + [("hub", f"t{i}") for i in range(300)] + [("t0", "f0"), ("hub", "f0")]
+    names, pairs = G.numbered(spark.createDataFrame(edges, "src string, dst string"))
+    expected = {**{f"f{i}": 302 for i in range(1, 300)}, "f0": 301, "hub": 301, "t0": 2}
+    for held_edges in (10, 1_000_000):
+        reach = reach_in_two_steps(pairs, held_edges)
+        assert "Join" not in reach._jdf.queryExecution().optimizedPlan().toString()
+        assert {r.name: r.reach for r in reach.join(names, "id").collect()} == expected
+
+
 def test_communities_follow_the_groups(graph, made_up):
     label = {r.name: r.community for r in circles.user_communities(graph).collect()}
     near = neighbours(made_up)
