@@ -103,7 +103,7 @@ class EdgeCells:
                 [rows["block"].slice(0, 1).combine_chunks(), _one_list(sent), _one_list(kept), pa.array([float(measure)])], ["block", "sent", "kept", "measure"]
             )
 
-        to_cells = state.select((F.col("block") * n + F.explode(F.sequence(F.lit(0), F.lit(n - 1)))).alias("cell"), "sent")
+        to_cells = state.select(F.explode(F.sequence(F.col("block") * n, F.col("block") * n + n - 1)).alias("cell"), "sent")
         arrived = self.cells.join(to_cells.hint("shuffle_hash"), "cell").mapInArrow(send, "block long, arrived array<double>")
         return arrived.unionByName(state.select("block", "sent", "kept"), allowMissingColumns=True).groupBy("block").applyInArrow(
             merge, "block long, sent array<double>, kept array<double>, measure double"

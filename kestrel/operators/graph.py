@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.blocks import EdgeCells
 from kestrel.operators.iterate import Loop, cut_lineage, materialize, settle
 from kestrel.operators.joins import MOST_ROWS_OF_A_KEY, join_spread
 from kestrel.operators.ranking import ordered_index
@@ -113,10 +114,10 @@ class SourceEdges:
             self.spread.unpersist()
 
 
-def transition_edges(pairs: DataFrame) -> SourceEdges:
-    """The :func:`edge_pairs` with ``w`` = parallel edges / out-degree of src, ready for joins on src."""
+def transition_weights(pairs: DataFrame) -> DataFrame:
+    """The :func:`edge_pairs` with ``w`` = parallel edges / out-degree of src."""
     out = pairs.groupBy("src").agg(F.sum("mult").alias("out_deg"))
-    return SourceEdges(join_spread(pairs, out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w")))
+    return join_spread(pairs, out, "src").select("src", "dst", (F.col("mult") / F.col("out_deg")).alias("w"))
 
 
 # --------------------------------------------------------------------------- PageRank
@@ -137,36 +138,24 @@ def pagerank(
     ``tol`` (raising after ``max_rounds``).
     """
     names, pairs = numbered(edges)
-    w = transition_edges(pairs)
-    state, row = settle(names.select("id", F.lit(1.0).alias("rank")))
-    n_vertices = row[0]
+    n_vertices = names.count()
+    cells = EdgeCells(transition_weights(pairs), n_vertices)
+
+    def update(arrived, rank, kept):
+        new = reset + (1.0 - reset) * arrived
+        return new, kept, np.abs(new - rank).max(initial=0.0)
+
     limit = rounds if rounds is not None else max_rounds
-    converged = rounds is not None
-    loop = Loop()
-    for _ in range(limit):
-        # Messages and the previous state meet in one aggregation keyed by vertex, so
-        # merging messages and updating the state cost a single shuffle.
-        messages = w.join(state.select(F.col("id").alias("src"), "rank")).select(
-            F.col("dst").alias("id"), (F.col("w") * F.col("rank")).alias("s"), F.lit(None).cast("double").alias("old")
-        )
-        previous = state.select("id", F.lit(0.0).alias("s"), F.col("rank").alias("old"))
-        merged = messages.unionByName(previous).groupBy("id").agg(F.sum("s").alias("s"), F.max("old").alias("old"))
-        new = merged.select(
-            "id", (F.lit(reset) + F.lit(1.0 - reset) * F.col("s")).alias("rank"), F.col("old")
-        ).select("id", "rank", F.abs(F.col("rank") - F.col("old")).alias("delta"))
-        state, row = loop.step(new, F.max("delta"))
-        max_delta = row[0]
-        if rounds is None and (max_delta is None or max_delta <= tol):
-            converged = True
-            break
-    if not converged:
+    start = names.select("id", F.lit(1.0).alias("sent"), F.lit(0.0).alias("kept"))
+    ranks, converged = cells.run(start, update, F.max("measure"), lambda moved, _: rounds is None and moved <= tol, limit)
+    cells.release()
+    if rounds is None and not converged:
         raise NotConvergedError(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
+    state = ranks.select("id", F.col("sent").alias("rank"))
     total = state.agg(F.sum("rank").alias("__t"))
     result = cut_lineage(state.join(names, "id").crossJoin(F.broadcast(total)).select(
         F.col("name").alias("id"), (F.col("rank") * F.lit(float(n_vertices)) / F.col("__t")).alias("rank")
     ))
-    loop.release()
-    w.release()
     return result
 
 
@@ -182,7 +171,7 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0
     together in one set of jobs, with an entry for each pair of a source and
     a vertex that it reaches; see :func:`best_reached` for many sources.
     """
-    w = transition_edges(cut_lineage(edge_pairs(edges)))
+    w = SourceEdges(transition_weights(cut_lineage(edge_pairs(edges))))
     moving, row = settle(sources.select(F.col("id").alias("source"), "id", F.lit(1.0).alias("r")), F.sum("r"))
     # All mass counts for the score of each vertex that it passes.  Rounds are folded into a
     # checkpointed running total every few rounds, so only a few rounds are ever held at once.
@@ -212,6 +201,25 @@ def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0
     )
 
 
+def rank_from(edges: DataFrame, source: DataFrame, alpha: float = 0.85, tol: float = 1e-5) -> DataFrame:
+    """The scores of :func:`personalized_pagerank` from the one vertex in ``source`` (column ``id``), as (id, score).
+
+    A single source needs a number for each vertex only, so its mass moves along cells of edges.
+    """
+    names, pairs = numbered(edges)
+    cells = EdgeCells(transition_weights(pairs), names.count())
+
+    def update(arrived, moving, total):
+        moving = alpha * arrived
+        return moving, total + moving, moving.sum()
+
+    start = names.join(F.broadcast(source.select(F.col("id").alias("name"))), "name").select("id", F.lit(1.0).alias("sent"), F.lit(1.0).alias("kept"))
+    found, _ = cells.run(start, update, F.sum("measure"), lambda mass, done: mass <= tol or alpha**done <= tol)
+    cells.release()
+    reached = found.filter("kept > 0").join(names, "id").select(F.col("name").alias("id"), F.col("kept").alias("p"))
+    return cut_lineage(reached.crossJoin(F.broadcast(found.agg(F.sum("kept").alias("__t")))).select("id", (F.col("p") / F.col("__t")).alias("score")))
+
+
 def best_reached(edges: DataFrame, alpha: float = 0.85, tol: float = 1e-5, held_pairs: int = HELD_PAIRS) -> DataFrame:
     """For every vertex, the other vertex with the highest personalized PageRank from it, as (source, id, score).
 

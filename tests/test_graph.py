@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from kestrel.operators import blocks
 from kestrel.operators import graph as G
 from kestrel.plans import follows
 from kestrel.sources import tables
@@ -231,3 +232,21 @@ def test_approx_distinct_followers_small_sets_exact(spark):
     pairs = [(f"f{i}", "hub") for i in range(13)] * 2 + [("x", "y")]
     got = {r.name: r.followers_est for r in follows.approx_distinct_followers(edges_df(spark, pairs)).collect()}
     assert got == {"hub": 13.0, "y": 1.0}
+
+
+def test_ranks_from_many_cells_of_edges(spark, monkeypatch):
+    """Edges cut into many cells give the exact ranks, and a round moves lists for blocks of vertices, no row for each edge."""
+    pairs = [(f"u{i}", f"u{i * k % 37}") for i in range(37) for k in (2, 3, 5, 7)] + [("u1", "end")]
+    edges = edges_df(spark, pairs)
+    names, numbers = G.numbered(edges)
+    cells = blocks.EdgeCells(G.transition_weights(numbers), names.count(), cell_edges=10)
+    assert cells.n_blocks == 4
+    state = cells.start(names.selectExpr("id", "1 AS sent", "0 AS kept"))
+    assert cells.next(state, lambda arrived, sent, kept: (arrived, kept, arrived.sum())).count() == 4
+    cells.release()
+    monkeypatch.setattr(blocks.EdgeCells.__init__, "__defaults__", (10,))
+    assert {r.name: r.rank for r in follows.user_pagerank(edges).collect()} == pytest.approx(exact_pagerank(pairs), rel=0.01)
+    scores = follows.personalized_rank_from_user(edges, spark.createDataFrame([("u3",)], "id string")).collect()
+    exact = exact_personalized(pairs, "u3")
+    assert all(r.score == pytest.approx(exact[r.name], rel=0.01) for r in scores)
+    assert {r.name for r in scores} >= {v for v, score in exact.items() if score >= 1e-4}
