@@ -228,7 +228,7 @@ def most_followed(edges: DataFrame) -> DataFrame:
 
 def personalized_rank_from_user(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Personalized PageRank scores from the one handle in ``source`` (column ``id``)."""
-    scores = G.personalized_pagerank(edges, source)
+    scores = G.rank_from(edges, source)
     return scores.filter(F.col("score") > 0).select(F.col("id").alias("name"), "score")
 
 
