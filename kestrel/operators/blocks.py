@@ -8,17 +8,21 @@ hub's edges spread over a whole row or column of cells.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.iterate import Loop, cut_lineage, materialize, settle
 
+log = logging.getLogger(__name__)
+
 # Edges in a cell on average, 16 MB of them.
 CELL_EDGES = 1_000_000
 
@@ -205,3 +209,109 @@ def reach_in_two_steps(pairs: DataFrame, held_edges: int = HELD_EDGES) -> DataFr
     cells = dealt.select("*", other).withColumn("cell", F.when(F.col("second"), F.col("other") * n + F.col("block")).otherwise(F.col("block") * n + F.col("other")))
     found = cells.select("cell", "second", "src", "dst").groupBy("cell").applyInArrow(count, "id long, reach long")
     return found.groupBy("id").agg(F.sum("reach").alias("reach"))
+
+
+# Edges for which another task is worth its start, and most rounds of peeling between two looks at what is left.
+LEAST_EDGES = 100_000
+ROUNDS_AT_A_TIME = 16
+
+
+def _take_away(rows, n: int, most: int, label: int, at_once: bool):
+    """One round in a block: hear which vertices went, take those that no more than ``most`` edges hold, and tell all blocks.
+
+    ``left`` counts the edges that hold a vertex; below zero it is the label of one that went, as -1 - label.
+    With ``at_once``, vertices that this sets free within the block go in the same round.
+    """
+    heard = []
+    for block, (kind, *values) in rows:
+        if kind == "edges":
+            src, dst = (np.frombuffer(v, np.uint32) for v in values)
+        elif kind == "left":
+            own, left = block, np.frombuffer(values[0], np.int32).copy()
+        else:
+            heard.append(np.frombuffer(values[0], np.uint32))
+    gone, told = np.concatenate(heard) if heard else np.zeros(0, np.uint32), []
+    while True:
+        first = np.searchsorted(src, gone)
+        n_edges = np.searchsorted(src, gone, "right") - first
+        let_go = dst[np.arange(n_edges.sum()) + np.repeat(first - np.cumsum(n_edges) + n_edges, n_edges)]
+        np.subtract.at(left, let_go[left[let_go] >= 0], 1)
+        taken = np.flatnonzero((left >= 0) & (left <= most))
+        left[taken] = -1 - label
+        gone = (taken * n + own + 1).astype(np.uint32)
+        told.append(gone)
+        if not (at_once and len(gone)):
+            break
+    told = np.concatenate(told)
+    held = left[left >= 0]
+    yield own, ("left", left.tobytes(), len(told), int(held.min()) if len(held) else None)
+    if len(told):
+        for block in range(n):
+            if block != own or not at_once:
+                yield block, ("gone", told.tobytes())
+
+
+def peel(edges: DataFrame, n_vertices: int, by_level: bool = False, max_rounds: int | None = None, held_edges: int = HELD_EDGES) -> tuple[DataFrame, bool]:
+    """(id, label) of the vertices that are taken away round by round, and whether none is left.
+
+    Each of the distinct ``edges`` (src, dst) holds its target until its source is taken away.
+    A round takes the vertices that nothing holds and labels them with its number, from 0.
+    With ``by_level`` it takes those that at most ``level`` edges hold and
+    labels them with the level, which rises once no such vertex is left.
+
+    The edges into a block of vertices stay cached in one place.  Only counts
+    and the vertices just taken move, so a round in which few of them go is
+    cheap.  Such rounds can be many, and follow each other in one Spark job.
+    """
+    spark = edges.sparkSession
+    edges, size = settle(edges.select(F.col("src").cast("long"), F.col("dst").cast("long")))
+    n = max(1, ceil(size["n"] / held_edges), min(spark.sparkContext.defaultParallelism, size["n"] // LEAST_EDGES))
+
+    def pack(block: pa.Table) -> pa.Table:
+        own = block["block"][0].as_py()
+        # The row without an edge, which each block has, comes first.
+        src, dst = (np.sort(block["src"].to_numpy()), block["dst"].to_numpy()[np.argsort(block["src"].to_numpy(), kind="stable")])
+        src, place = src[1:].astype(np.uint32), ((dst[1:] - 1) // n).astype(np.uint32)
+        left = np.bincount(place, minlength=len(range(own, n_vertices, n))).astype(np.int32)
+        return pa.table([pa.array([own]), *(pa.array([v.tobytes()], pa.binary()) for v in (src, place, left))], ["block", "src", "dst", "left"])
+
+    blocks = spark.range(n).select(F.lit(0).cast("long").alias("src"), F.lit(0).cast("long").alias("dst"), F.col("id").alias("block"))
+    packed = cut_lineage(edges.withColumn("block", F.pmod(F.col("dst") - 1, F.lit(n))).unionByName(blocks).groupBy("block").applyInArrow(
+        pack, "block long, src binary, dst binary, left binary"
+    ))
+    held = packed.select("block", "src", "dst").rdd.map(lambda r: (r[0], ("edges", bytes(r[1]), bytes(r[2])))).partitionBy(n, int).persist(StorageLevel.MEMORY_AND_DISK)
+    state = packed.select("block", "left").rdd.map(lambda r: (r[0], ("left", bytes(r[1]), 0, None))).partitionBy(n, int)
+
+    def after(state, most: int, label: int):
+        return held.union(state).mapPartitions(lambda rows: _take_away(rows, n, most, label, by_level)).partitionBy(n, int)
+
+    level, done, at_a_time, all_gone, last = 0, 0, 1, False, None
+    while max_rounds is None or done < max_rounds:
+        rounds = at_a_time if max_rounds is None else min(at_a_time, max_rounds - done)
+        for i in range(done, done + rounds):
+            state = after(state, level, level) if by_level else after(state, 0, i)
+        state.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        seen = state.filter(lambda row: row[1][0] == "left").map(lambda row: row[1][2:]).collect()
+        if last is not None:
+            last.unpersist()
+        last, done, at_a_time = state, done + rounds, min(2 * at_a_time, ROUNDS_AT_A_TIME)
+        taken, least = sum(t for t, _ in seen), min((m for _, m in seen if m is not None), default=None)
+        log.info("peeling: %d rounds done, %d vertices went in the last one, at level %d", done, taken, level)
+        all_gone = least is None
+        if all_gone or not (taken or by_level):
+            break
+        if not taken:
+            level, at_a_time = least, 1
+
+    def labels(batches):
+        for batch in batches:
+            for block, left in zip(*(c.to_pylist() for c in batch.columns)):
+                left = np.frombuffer(left, np.int32)
+                gone = np.flatnonzero(left < 0)
+                yield pa.RecordBatch.from_arrays([pa.array(gone * n + block + 1), pa.array(-1 - left[gone].astype(np.int64))], ["id", "label"])
+
+    rows = state.filter(lambda row: row[1][0] == "left").map(lambda row: (row[0], bytearray(row[1][1])))
+    result = cut_lineage(spark.createDataFrame(rows, "block long, left binary").mapInArrow(labels, "id long, label long"))
+    state.unpersist()
+    held.unpersist()
+    return result, all_gone

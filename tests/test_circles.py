@@ -12,7 +12,7 @@ from sql_comparison import compare_with_sql
 from kestrel.operators import circles as C
 from kestrel.operators import graph as G
 from kestrel.operators import joins
-from kestrel.operators.blocks import reach_in_two_steps
+from kestrel.operators.blocks import peel, reach_in_two_steps
 from kestrel.plans import circles, follows
 from kestrel.sources import tables
 
@@ -78,6 +78,24 @@ def test_cores(graph, made_up):
     assert {r.name: r.core for r in circles.follower_cores(graph).collect()} == cores_by_peeling(neighbours(made_up))
 
 
+def test_cores_of_a_long_chain_in_few_jobs(spark):
+    """A chain of 400 users falls apart from its ends, two users at a time; these rounds may not each be a Spark job."""
+    edges = spark.createDataFrame([(f"u{i:03}", f"u{i + 1:03}") for i in range(399)], "src string, dst string")
+    spark.sparkContext.setJobGroup("long chain", "cores of a long chain")
+    try:
+        assert [r.core for r in circles.follower_cores(edges).collect()] == [1] * 400
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 150
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_cores_from_many_blocks(spark, made_up):
+    names, pairs = G.numbered(spark.createDataFrame(made_up, "src string, dst string"))
+    near = neighbours(made_up)
+    found, all_gone = peel(C.links_both_ways(pairs), len(near), by_level=True, held_edges=60)
+    assert all_gone and {r.name: r.label for r in found.join(names, "id").collect()} == cores_by_peeling(near)
+
+
 def test_reach(graph, made_up):
     steps = defaultdict(set)
     for a, b in made_up:
