@@ -129,6 +129,18 @@ def test_longest_path_raises_on_cycle(spark):
         follows.longest_path(edges_df(spark, SMALL)).collect()
 
 
+def test_long_chains_take_few_jobs(spark):
+    """A chain of 200 users has as many rounds of peeling, which may not each be a Spark job with a copy of the state."""
+    edges = edges_df(spark, [(f"u{i:03}", f"u{i + 1:03}") for i in range(199)])
+    spark.sparkContext.setJobGroup("long path", "depth of a long chain")
+    try:
+        got = {r.name: r.depth for r in follows.influence_depth(edges).collect()}
+        assert got == {f"u{i:03}": 199 - i for i in range(200)}
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long path")) < 150
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_capped_depth_small_example(spark):
     got = {r.name: r.depth for r in follows.influence_depth_capped(edges_df(spark, SMALL), k=20).collect()}
     assert got == capped_walk(SMALL, 20)
