@@ -10,17 +10,17 @@ alignment of their shingles within a band decides.
 Equal texts are merged first.  In a small group of texts with a common sketch
 all meet.  In a large one every text meets the most central one, so the
 number of pairs stays in proportion to the group.  Texts that share a template
-can be unlike its centre and still near copies of each other.  They then share
-shingles that the centre lacks, so what a text has beside its centre is
-sketched again, by single shingles.  These sketches form the next, smaller
-groups, until no large group holds texts of different classes.
+can be unlike its centre and still near copies of each other.  The texts that
+met one centre are its crowd.  Where some are unlike the centre, these are
+compared with the whole crowd, in chunks that fit a task.  A very large crowd
+is first parted by sketches of what its texts have beside the centre.  No
+text or sketch is left out for being too common.
 """
 
 from __future__ import annotations
 
-import logging
 from bisect import bisect_left
-from functools import lru_cache, reduce
+from functools import lru_cache
 from hashlib import blake2b
 from math import ceil, log
 
@@ -45,9 +45,13 @@ SMALL_GROUP = 4
 SKETCHES_BESIDE = 32
 # Where near copies must share more than that, so few sketches are taken that they miss each other no more often than this.
 MISSED = 0.01
-# Each round's largest group is smaller than that of the round before by this factor at least.
-SHRINK = 4
-logger = logging.getLogger(__name__)
+# The key of texts that have too little beside their centre for these sketches.
+LITTLE_BESIDE = 0
+# Texts and shingles in a chunk of a crowd on average.  A task compares two chunks.
+CHUNK_TEXTS = 1000
+CHUNK_SHINGLES = 500_000
+# Crowds of more chunks are parted by sketches first.
+MOST_CHUNKS = 16
 _KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -167,78 +171,134 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return classes
 
 
-def _one_for_each_set(groups: DataFrame, *within: str) -> DataFrame:
+def _one_for_each_set(groups: DataFrame) -> DataFrame:
     """Of groups (key, n, members) with the same members, the one with the smallest key stands for all."""
-    return groups.groupBy(*within, "n", "members").agg(F.min("key").alias("key"))
+    return groups.groupBy("n", "members").agg(F.min("key").alias("key"))
 
 
 def _meetings(shared: DataFrame) -> DataFrame:
-    """(a, b, centre, weight): pairs to compare among groups (sketch, id, n, weight).
+    """(a, b, centre): pairs to compare among groups (sketch, id, n, weight).
 
-    ``centre`` is the one of the two that is the centre of a large group with
-    the other, or null; ``weight`` is that of the other.  A text's weight is
-    the same in all groups, so two texts have the same centre wherever they meet.
+    ``centre`` is the one of the two that is the centre of a large group with the other, or null.
     """
     large, small = shared.filter(F.col("n") > SMALL_GROUP), shared.filter(F.col("n") <= SMALL_GROUP)
     central = F.min_by("id", F.struct(-F.col("weight"), F.col("id")))
     centres = large.groupBy("sketch").agg(central.alias("centre"))
-    to_centre = large.join(centres, "sketch").filter("id != centre").select(
-        F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"), "centre", "weight"
-    )
+    to_centre = large.join(centres, "sketch").filter("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"), "centre")
     others = small.select("sketch", F.col("id").alias("met"))
     among = small.join(others, "sketch").filter("id < met").select(
-        F.col("id").alias("a"), F.col("met").alias("b"), F.lit(None).cast(shared.schema["id"].dataType).alias("centre"), F.lit(None).cast("long").alias("weight")
+        F.col("id").alias("a"), F.col("met").alias("b"), F.lit(None).cast(shared.schema["id"].dataType).alias("centre")
     )
-    return to_centre.unionAll(among).groupBy("a", "b").agg(F.max("centre").alias("centre"), F.max("weight").alias("weight"))
+    return to_centre.unionAll(among).distinct()
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, centre, weight, other, close, beside): sketches of the shingles that the other text has beside those of its centre."""
+    """(a, b, centre, other, close, size, beside): the other text's number of shingles, and sketches of those that its centre lacks."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def compare(batches):
         distinct_shingles = lru_cache(maxsize=64)(lambda text: distinct_in_order(shingles(text)))
         for batch in small_batches(batches):
-            close, beside = [], []
-            for x, y, centre_is_a in zip(*(batch.column(i).to_pylist() for i in (5, 6, 7))):
+            close, sizes, beside = [], [], []
+            for x, y, centre_is_a in zip(*(batch.column(i).to_pylist() for i in (4, 5, 6))):
                 x, y = distinct_shingles(x), distinct_shingles(y)
                 close.append(ordered_similarity(x, y, similarity) > 0)
                 if centre_is_a is None:
+                    sizes.append(None)
                     beside.append(None)
                     continue
                 other, centre = (y, x) if centre_is_a else (x, y)
                 rest = np.setdiff1d(other, centre, assume_unique=True)
-                beside.append(sketch(rest, sketches_needed(len(rest), len(other), similarity), 1))
+                needed = sketches_needed(len(rest), len(other), similarity)
+                sizes.append(len(other))
+                keys = sketch(rest, needed, 1)
+                beside.append(np.append(keys, LITTLE_BESIDE) if needed == SKETCHES_BESIDE else keys)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:5], pa.array(close, pa.bool_()), pa.array(beside, pa.list_(pa.int64()))], ["a", "b", "centre", "weight", "other", "close", "beside"]
+                [*batch.columns[:4], pa.array(close, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(beside, pa.list_(pa.int64()))],
+                ["a", "b", "centre", "other", "close", "size", "beside"],
             )
 
     other = F.when(F.col("centre") == F.col("a"), F.col("b")).when(F.col("centre") == F.col("b"), F.col("a"))
     with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
-    ).select("a", "b", "centre", "weight", other.alias("other"), "text_a", "text_b", (F.col("centre") == F.col("a")).alias("centre_is_a"))
-    return cut_lineage(with_texts.mapInArrow(compare, f"a {kind}, b {kind}, centre {kind}, weight long, other {kind}, close boolean, beside array<long>"))
+    ).select("a", "b", "centre", other.alias("other"), "text_a", "text_b", (F.col("centre") == F.col("a")).alias("centre_is_a"))
+    return cut_lineage(with_texts.mapInArrow(compare, f"a {kind}, b {kind}, centre {kind}, other {kind}, close boolean, size long, beside array<long>"))
 
 
-def _groups_beside_centres(compared: DataFrame, most: int) -> DataFrame:
-    """Groups (sketch, id, n, weight) of texts that met the same centre and share a sketch of what they have beside it.
+def joining_links(found: list[np.ndarray], chunk: np.ndarray, label: np.ndarray, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
+    """Links between texts of one or two chunks that join all classes ``label`` with a link between them.
 
-    At most half of these texts and ``most`` in all may share it, so groups
-    shrink.  Groups whose texts are all near copies of the centre are linked
-    already and do not count.  Of sketches that the same texts share, one stands for all.
+    ``found`` holds each text's distinct shingles in order.  With two chunks
+    only texts of different ones are compared.  The shingles that two texts
+    share are counted for all pairs of fitting length; the alignment decides
+    for those that share enough and are not in one class yet.
     """
-    met = compared.filter("centre is not null").select(
-        "centre", "weight", F.col("other").alias("id"), "beside", F.when(F.col("close"), F.col("centre")).otherwise(F.col("other")).alias("class")
-    )
-    mixed = met.groupBy("centre").agg(F.count("*").alias("n_met"), F.min("class").alias("least"), F.max("class").alias("most"))
-    single = join_small(met, mixed.filter("least != most").select("centre", "n_met"), "centre").select(
-        "centre", "n_met", "id", "weight", "class", F.explode("beside").alias("key")
+    sizes = np.array([len(f) for f in found])
+    order = np.argsort(sizes, kind="stable")
+    sizes, chunk, label = sizes[order], chunk[order], label[order].copy()
+    numbers = np.unique(np.concatenate([found[i] for i in order]), return_inverse=True)[1]
+    edges = np.r_[0, np.cumsum(sizes)]
+    longest = np.searchsorted(sizes, sizes / similarity + 1e-6, "right")
+    one_chunk = (chunk == chunk[0]).all()
+    marked = np.zeros(len(numbers), np.int32)
+    links = []
+    for x, stop in enumerate(longest):
+        if not ((label[x + 1 : stop] != label[x]) & (one_chunk | (chunk[x + 1 : stop] != chunk[x]))).any():
+            continue
+        own = numbers[edges[x] : edges[x + 1]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[numbers[edges[x + 1] : edges[stop]]], edges[x + 1 : stop] - edges[x + 1])
+        marked[own] = 0
+        enough = shared >= similarity * (sizes[x] + sizes[x + 1 : stop]) / (1 + similarity) - 1e-6
+        for y in (x + 1 + np.flatnonzero(enough & (one_chunk | (chunk[x + 1 : stop] != chunk[x])))).tolist():
+            if label[x] != label[y] and ordered_similarity(found[order[x]], found[order[y]], similarity):
+                links.append((int(order[x]), int(order[y])))
+                label[label == label[y]] = label[x]
+    return links
+
+
+def _with_chunks(members: DataFrame) -> DataFrame:
+    """Members (crowd, id, close, size, ...) of crowds that hold texts unlike their centre, with the crowd's number of chunks.
+
+    The first ``far`` of all ``chunks`` are for the texts that are unlike the centre.
+    """
+    def chunks(which):
+        n, size = F.count_if(which), F.coalesce(F.sum(F.when(which, F.col("size"))), F.lit(0))
+        return F.ceil(F.greatest(n / CHUNK_TEXTS, size / CHUNK_SHINGLES)).cast("long")
+
+    crowds = members.groupBy("crowd").agg(chunks(~F.col("close")).alias("far"), chunks(F.col("close")).alias("near"), F.count("*").alias("n"))
+    return members.join(crowds.filter("far > 0 and n > 1").select("crowd", "far", (F.col("far") + F.col("near")).alias("chunks")), "crowd")
+
+
+def _links_in_crowds(compared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """(a, b): links that join the classes among the texts that met the same centre.
+
+    Texts close to the centre are linked through it, so only those unlike it
+    are compared, with each other and with the close ones.
+    """
+    kind = texts.schema["id"].dataType.simpleString()
+    met = compared.filter("centre is not null").select(F.xxhash64("centre").alias("crowd"), F.col("other").alias("id"), "close", "size", "beside")
+    crowds = cut_lineage(_with_chunks(met))
+    parted = crowds.filter(F.col("chunks") > MOST_CHUNKS).select("crowd", "id", "close", "size", F.explode("beside").alias("key"))
+    parts = _with_chunks(parted.select(F.xxhash64("crowd", "key").alias("crowd"), "id", "close", "size"))
+    members = crowds.filter(F.col("chunks") <= MOST_CHUNKS).drop("beside").unionByName(parts)
+    place = F.xxhash64("id")
+    own = F.when(F.col("close"), F.col("far") + F.pmod(place, F.greatest(F.col("chunks") - F.col("far"), F.lit(1)))).otherwise(F.pmod(place, "far"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("close"), F.col("far")).otherwise(F.col("chunks")) - 1))
+    cells = members.select("crowd", "id", "close", own.alias("chunk"), other.alias("other")).select(
+        "crowd", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "id", "close", "chunk"
     )
-    key_groups = single.groupBy("centre", "n_met", "key").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("class").alias("least"), F.max("class").alias("most")
-    ).filter((F.col("least") != F.col("most")) & ((2 * F.col("n") <= F.least("n_met", F.lit(2 * most))) | (F.col("n") <= SMALL_GROUP)))
-    chosen = _one_for_each_set(key_groups, "centre")
-    return single.join(chosen, ["centre", "key"]).select(F.xxhash64("centre", "key").alias("sketch"), "id", "n", "weight")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        close = cell["close"].to_numpy()
+        links = joining_links(
+            [distinct_in_order(shingles(t)) for t in cell["text"].to_pylist()], cell["chunk"].to_numpy(), np.where(close, -1, np.arange(len(close))), similarity
+        )
+        ends = (cell["id"].take(pa.array([link[i] for link in links], pa.int64())) for i in (0, 1))
+        return pa.table(list(ends), ["a", "b"])
+
+    found = cells.join(texts, "id").groupBy("crowd", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -270,21 +330,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     groups = _one_for_each_set(members.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).filter("n > 1"))
     # Texts that share sketches with many others lie in the middle of their near copies.
     weight = F.sum("n").over(Window.partitionBy("id"))
-    shared, row = settle(
-        members.join(groups, "key").select(F.col("key").alias("sketch"), "id", "n", weight.alias("weight")), F.max("n").alias("most")
-    )
-    most = row["most"] or 0
+    shared = cut_lineage(members.join(groups, "key").select(F.col("key").alias("sketch"), "id", "n", weight.alias("weight")))
     texts = cut_lineage(join_small(rows, shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
-    links = []
-    while True:
-        compared = _compare(_meetings(shared), texts, similarity)
-        links.append(compared.filter("close").select("a", "b"))
-        most //= SHRINK
-        shared, row = settle(_groups_beside_centres(compared, most))
-        logger.info("near copies: %d places in groups of at most %d texts beside their centres", row["n"], most)
-        if not row["n"]:
-            break
-    links = cut_lineage(reduce(DataFrame.unionAll, links).distinct())
+    compared = _compare(_meetings(shared), texts, similarity)
+    links = cut_lineage(compared.filter("close").select("a", "b").unionAll(_links_in_crowds(compared, texts, similarity)).distinct())
     linked = connected_classes(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     found = linked.join(degrees, "id")

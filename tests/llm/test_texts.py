@@ -111,6 +111,43 @@ def test_near_copies_within_a_template_are_found(spark):
     assert got == {i: i - i % 2 if i < 120 else i for i in texts}
 
 
+@pytest.mark.parametrize("chunk_texts, most_chunks", [(1000, 16), (40, 16), (40, 2)])
+def test_near_copies_that_share_little_beside_a_template(spark, monkeypatch, chunk_texts, most_chunks):
+    """Made-up pages of 488 words, 432 of them a template: only six further words in common make two pages near copies."""
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", chunk_texts, raising=False)
+    monkeypatch.setattr(near_duplicates, "MOST_CHUNKS", most_chunks, raising=False)
+    template = [f"template{i}" for i in range(432)]
+    texts = {i: " ".join(template + [f"both{i // 2}-{k}" for k in range(6)] + [f"own{i}-{k}" for k in range(50)]) for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i - i % 2 for i in texts}
+
+
+@pytest.mark.parametrize("chunks", [1, 2])
+def test_links_within_chunks_join_what_brute_force_joins(chunks):
+    """Made-up shingles: texts that grow apart step by step, so that near copies form chains."""
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 400, dtype=np.uint64)
+    found = []
+    for i in range(60):
+        text = base[: 100 + 3 * i].copy()
+        changed = rng.choice(len(text), rng.integers(0, 30), replace=False)
+        text[changed] = rng.integers(0, 1 << 63, len(changed), dtype=np.uint64)
+        found.append(text)
+    chunk = np.arange(60) % chunks
+
+    def classes(links):
+        label = list(range(60))
+        for a, b in links:
+            label = [label[a] if v == label[b] else v for v in label]
+        return {frozenset(i for i in range(60) if label[i] == v) for v in label}
+
+    pairs = [(a, b) for a in range(60) for b in range(a) if chunks == 1 or chunk[a] != chunk[b]]
+    links = near_duplicates.joining_links(found, chunk, np.arange(60))
+    expected = classes([p for p in pairs if near_duplicates.ordered_similarity(found[p[0]], found[p[1]])])
+    assert classes(links) == expected and len(links) == 60 - len(expected) and 1 < len(expected) < 60
+
+
 @pytest.mark.parametrize("template", [0, 100, 250, 320])
 def test_few_sketches_find_near_copies_beside_a_centre(template):
     """Made-up shingles: two texts of 400 that differ in 44 each, and a centre with ``template`` of what they share."""
