@@ -13,8 +13,8 @@ number of pairs stays in proportion to the group.  Texts that share a template
 can be unlike its centre and still near copies of each other.  The texts that
 met one centre are its crowd.  Where some are unlike the centre, these are
 compared with the whole crowd, in chunks that fit a task.  A very large crowd
-is first parted by sketches of what its texts have beside the centre.  No
-text or sketch is left out for being too common.
+is first parted by single shingles, chosen so that near copies always share
+one.  No text or sketch is left out for being too common.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from functools import lru_cache
 from hashlib import blake2b
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -40,17 +40,10 @@ SKETCHES = 20
 SHINGLES_PER_SKETCH = 4
 # Texts of a group up to this size are all compared with each other.
 SMALL_GROUP = 4
-# Most sketches of what a text has beside its centre.  Near copies that share a ninth of that or more
-# have one of these in common with a probability of 0.98 at least.
-SKETCHES_BESIDE = 32
-# Where near copies must share more than that, so few sketches are taken that they miss each other no more often than this.
-MISSED = 0.01
-# The key of texts that have too little beside their centre for these sketches.
-LITTLE_BESIDE = 0
 # Texts and shingles in a chunk of a crowd on average.  A task compares two chunks.
 CHUNK_TEXTS = 1000
 CHUNK_SHINGLES = 500_000
-# Crowds of more chunks are parted by sketches first.
+# Crowds of more chunks are parted by shingles first.
 MOST_CHUNKS = 16
 _KEY_STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,18 +92,16 @@ def sketch(hashes: np.ndarray, sketches: int = SKETCHES, size: int = SHINGLES_PE
     return keys.view(np.int64)
 
 
-def sketches_needed(beside: int, shingles: int, similarity: float = SIMILARITY) -> int:
-    """How many sketches of what it has beside its centre a text needs to meet its near copies there.
+def meeting_shingles(text: np.ndarray, centre: np.ndarray, similarity: float = SIMILARITY) -> np.ndarray:
+    """The shingles by which a text meets each of its near copies that met the same centre.
 
-    A near copy lacks at most 1 - ``similarity`` of the text's shingles, so
-    the more of them lie beside the centre, the larger the part that both
-    share, and the fewer sketches do.  Of two near copies the one with fewer
-    sketches has more beside the centre, and its number is enough for both.
+    Both arguments are distinct shingles.  Those that the centre lacks come
+    first, in one order for all texts.  A near copy lacks at most
+    1 - ``similarity`` of a text's shingles, so two near copies have one
+    in common among so many of their first ones.
     """
-    shared = 1 - (1 - similarity) * shingles / beside if beside else 0.0
-    if shared <= 0:
-        return SKETCHES_BESIDE
-    return 1 if shared >= 1 - MISSED else min(SKETCHES_BESIDE, ceil(log(MISSED) / log(1 - shared)))
+    in_order = np.r_[np.setdiff1d(text, centre, assume_unique=True), np.intersect1d(text, centre, assume_unique=True)]
+    return in_order[: len(text) - ceil(similarity * len(text) - 1e-6) + 1]
 
 
 def text_sketches(text: str) -> np.ndarray:
@@ -193,36 +184,26 @@ def _meetings(shared: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """(a, b, centre, other, close, size, beside): the other text's number of shingles, and sketches of those that its centre lacks."""
+    """(a, b, centre, other, close, size): whether a pair are near copies, and the number of shingles of the text that met a centre."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def compare(batches):
         distinct_shingles = lru_cache(maxsize=64)(lambda text: distinct_in_order(shingles(text)))
         for batch in small_batches(batches):
-            close, sizes, beside = [], [], []
+            close, sizes = [], []
             for x, y, centre_is_a in zip(*(batch.column(i).to_pylist() for i in (4, 5, 6))):
                 x, y = distinct_shingles(x), distinct_shingles(y)
                 close.append(ordered_similarity(x, y, similarity) > 0)
-                if centre_is_a is None:
-                    sizes.append(None)
-                    beside.append(None)
-                    continue
-                other, centre = (y, x) if centre_is_a else (x, y)
-                rest = np.setdiff1d(other, centre, assume_unique=True)
-                needed = sketches_needed(len(rest), len(other), similarity)
-                sizes.append(len(other))
-                keys = sketch(rest, needed, 1)
-                beside.append(np.append(keys, LITTLE_BESIDE) if needed == SKETCHES_BESIDE else keys)
+                sizes.append(None if centre_is_a is None else len(y if centre_is_a else x))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array(close, pa.bool_()), pa.array(sizes, pa.int64()), pa.array(beside, pa.list_(pa.int64()))],
-                ["a", "b", "centre", "other", "close", "size", "beside"],
+                [*batch.columns[:4], pa.array(close, pa.bool_()), pa.array(sizes, pa.int64())], ["a", "b", "centre", "other", "close", "size"]
             )
 
     other = F.when(F.col("centre") == F.col("a"), F.col("b")).when(F.col("centre") == F.col("b"), F.col("a"))
     with_texts = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     ).select("a", "b", "centre", other.alias("other"), "text_a", "text_b", (F.col("centre") == F.col("a")).alias("centre_is_a"))
-    return cut_lineage(with_texts.mapInArrow(compare, f"a {kind}, b {kind}, centre {kind}, other {kind}, close boolean, size long, beside array<long>"))
+    return cut_lineage(with_texts.mapInArrow(compare, f"a {kind}, b {kind}, centre {kind}, other {kind}, close boolean, size long"))
 
 
 def joining_links(found: list[np.ndarray], chunk: np.ndarray, label: np.ndarray, similarity: float = SIMILARITY) -> list[tuple[int, int]]:
@@ -270,6 +251,31 @@ def _with_chunks(members: DataFrame) -> DataFrame:
     return members.join(crowds.filter("far > 0 and n > 1").select("crowd", "far", (F.col("far") + F.col("near")).alias("chunks")), "crowd")
 
 
+def _parts(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Members (crowd, id, close, size, centre) in smaller crowds, at least one of them for any two near copies."""
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def choose(batches):
+        of_centre = lru_cache(maxsize=16)(lambda text: distinct_in_order(shingles(text)))
+        for batch in small_batches(batches):
+            found = [
+                meeting_shingles(distinct_in_order(shingles(text)), of_centre(centre), similarity) for text, centre in zip(*(batch.column(i).to_pylist() for i in (4, 5)))
+            ]
+            row = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in found]))
+            yield pa.RecordBatch.from_arrays(
+                [*(c.take(row) for c in batch.columns[:4]), pa.array(np.concatenate(found).view(np.int64))], ["crowd", "id", "close", "size", "shingle"]
+            )
+
+    # Such crowds are few, and so are their centres.
+    centres = join_small(texts, members.select(F.col("centre").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
+    with_texts = join_small(members.join(texts, "id"), centres, "centre").select("crowd", "id", "close", "size", "text", "centre_text")
+    chosen = cut_lineage(with_texts.mapInArrow(choose, f"crowd long, id {kind}, close boolean, size long, shingle long").select(
+        F.xxhash64("crowd", "shingle").alias("key"), "id", "close", "size"
+    ))
+    groups = chosen.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).filter("n > 1")
+    return cut_lineage(chosen.join(_one_for_each_set(groups).select("key"), "key").withColumnRenamed("key", "crowd"))
+
+
 def _links_in_crowds(compared: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """(a, b): links that join the classes among the texts that met the same centre.
 
@@ -277,11 +283,12 @@ def _links_in_crowds(compared: DataFrame, texts: DataFrame, similarity: float) -
     are compared, with each other and with the close ones.
     """
     kind = texts.schema["id"].dataType.simpleString()
-    met = compared.filter("centre is not null").select(F.xxhash64("centre").alias("crowd"), F.col("other").alias("id"), "close", "size", "beside")
-    crowds = cut_lineage(_with_chunks(met))
-    parted = crowds.filter(F.col("chunks") > MOST_CHUNKS).select("crowd", "id", "close", "size", F.explode("beside").alias("key"))
-    parts = _with_chunks(parted.select(F.xxhash64("crowd", "key").alias("crowd"), "id", "close", "size"))
-    members = crowds.filter(F.col("chunks") <= MOST_CHUNKS).drop("beside").unionByName(parts)
+    met = compared.filter("centre is not null").select(F.xxhash64("centre").alias("crowd"), F.col("other").alias("id"), "close", "size", "centre")
+    crowds, most = settle(_with_chunks(met), F.max("chunks"))
+    members = crowds.drop("centre")
+    if (most[0] or 0) > MOST_CHUNKS:
+        parts = _parts(crowds.filter(F.col("chunks") > MOST_CHUNKS).select("crowd", "id", "close", "size", "centre"), texts, similarity)
+        members = members.filter(F.col("chunks") <= MOST_CHUNKS).unionByName(_with_chunks(parts))
     place = F.xxhash64("id")
     own = F.when(F.col("close"), F.col("far") + F.pmod(place, F.greatest(F.col("chunks") - F.col("far"), F.lit(1)))).otherwise(F.pmod(place, "far"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("close"), F.col("far")).otherwise(F.col("chunks")) - 1))

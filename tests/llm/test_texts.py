@@ -155,12 +155,12 @@ def test_few_sketches_find_near_copies_beside_a_centre(template):
     met = 0
     for _ in range(300):
         shared, a, b = np.split(rng.integers(0, 1 << 63, 444, dtype=np.uint64), [356, 400])
-        beside = [np.r_[shared[template:], own] for own in (a, b)]
+        others = rng.integers(0, 1 << 63, 50, dtype=np.uint64)
         assert near_duplicates.ordered_similarity(*(np.r_[shared, own] for own in (a, b))) >= 0.8
-        keys = [near_duplicates.sketch(x, near_duplicates.sketches_needed(len(x), 400), 1) for x in beside]
+        keys = [near_duplicates.meeting_shingles(np.r_[shared, own], np.r_[shared[:template], others]) for own in (a, b)]
+        assert [len(k) for k in keys] == [81, 81]
         met += bool(set(keys[0].tolist()) & set(keys[1].tolist()))
-    assert met >= 0.97 * 300
-    assert near_duplicates.sketches_needed(400, 400) < near_duplicates.sketches_needed(150, 400) <= near_duplicates.SKETCHES_BESIDE
+    assert met == 300
 
 
 def test_near_copies_may_repeat_a_phrase_more_often(spark):
