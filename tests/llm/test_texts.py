@@ -218,6 +218,14 @@ def test_repeated_words_against_brute_force(spark, monkeypatch, sorted_stretches
     assert [list(t) if i == 13 else t.split() for i, t in enumerate(got)] == expected
 
 
+def test_repeated_words_are_searched_in_the_texts_themselves(spark):
+    """Each task needs one Python worker: no step before the search turns texts into hashes."""
+    texts = [prose(1, 30) + " " + prose(9, 60), prose(2, 20) + "\n" + prose(9, 60)]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "id long, data binary")
+    found = repeated_passages.repeated_windows(rows, 51, in_words=True).collect()
+    assert sorted((r.id, r.first + i) for r in found for i in range(r.windows)) == [(i, 30 - 10 * i + k) for i in (0, 1) for k in range(10)]
+
+
 def test_cut_texts_hold_whole_characters(spark, no_docs):
     docs = spark.createDataFrame([(1, "a" + "é" * 300), (2, "b" + "é" * 300 + "c")], "doc_id long, text string")
     kept = repeated_passages.remove_repeated_passages(docs, whole_characters=True).orderBy("doc_id").collect()
