@@ -51,11 +51,12 @@ class EdgeCells:
 
         def pack(cell: pa.Table) -> pa.Table:
             src, dst = ((cell[end].to_numpy() - 1) // n for end in ("src", "dst"))
-            lists = (_one_list(values) for values in (src.astype(np.int32), dst.astype(np.int32), cell["w"].to_numpy()))
-            return pa.table([cell["cell"].slice(0, 1).combine_chunks(), *lists], ["cell", "src", "dst", "w"])
+            # As bytes, a cell reaches its task whole in each round instead of number by number.
+            packed = (pa.array([values.tobytes()], pa.binary()) for values in (src.astype(np.int32), dst.astype(np.int32), cell["w"].to_numpy()))
+            return pa.table([cell["cell"].slice(0, 1).combine_chunks(), *packed], ["cell", "src", "dst", "w"])
 
         cell = F.pmod(F.col("src") - 1, F.lit(n)) * n + F.pmod(F.col("dst") - 1, F.lit(n))
-        packed = edges.withColumn("cell", cell).groupBy("cell").applyInArrow(pack, "cell long, src array<int>, dst array<int>, w array<double>")
+        packed = edges.withColumn("cell", cell).groupBy("cell").applyInArrow(pack, "cell long, src binary, dst binary, w binary")
         self.cells = materialize(cut_lineage(packed).repartition(n * n, "cell"))
 
     def start(self, vertices: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ class EdgeCells:
         def send(batches):
             for batch in batches:
                 for i, cell in enumerate(batch.column("cell").to_pylist()):
-                    src, dst, w, sent = (_numbers(batch.column(name), i) for name in ("src", "dst", "w", "sent"))
+                    src, dst, w = (np.frombuffer(batch.column(name)[i].as_buffer(), kind) for name, kind in (("src", np.int32), ("dst", np.int32), ("w", float)))
+                    sent = _numbers(batch.column("sent"), i)
                     arrived = np.bincount(dst, sent[src] * w, len(range(cell % n, n_vertices, n)))
                     yield pa.RecordBatch.from_arrays([pa.array([cell % n]), _one_list(arrived)], ["block", "arrived"])
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators.blocks import EdgeCells, peel
 from kestrel.operators.iterate import Loop, cut_lineage, materialize, settle
-from kestrel.operators.joins import MOST_ROWS_OF_A_KEY, join_spread
+from kestrel.operators.joins import DEFAULT_BROADCAST_ROWS, MOST_ROWS_OF_A_KEY, join_spread
 from kestrel.operators.ranking import ordered_index
 
 log = logging.getLogger(__name__)
@@ -74,6 +74,31 @@ def numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     return names, cut_lineage(pairs)
 
 
+def numbered_senders(edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """(vertices, pairs, n): vertices as (id, name, out_deg) with numbers up to ``n``, and :func:`edge_pairs` between numbers.
+
+    The numbers follow no order and may have gaps, which saves sorting the
+    names.  Names move once to be counted and, where they are too many to be
+    broadcast, once more for each end of an edge.
+    """
+    ends = edges.select(F.col("src").alias("name"), F.lit(1).alias("out")).unionAll(edges.select("dst", F.lit(0)))
+    found = ends.groupBy("name").agg(F.sum("out").alias("out_deg")).withColumn("part", F.spark_partition_id()).withColumn(
+        "place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    found, size = settle(found, F.count(F.lit(1)), F.max("part"))
+    n_parts = (size[1] or 0) + 1
+    number = F.col("place") * n_parts + F.col("part") + 1
+    vertices = found.select(number.alias("id"), "name", "out_deg")
+    n = vertices.agg(F.max("id")).first()[0] or 0
+    lookup = vertices.select("id", "name")
+    if size[0] <= DEFAULT_BROADCAST_ROWS:
+        lookup = F.broadcast(lookup)
+    pairs = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        pairs = pairs.withColumnRenamed(end, "name").join(lookup, "name").withColumnRenamed("id", end).drop("name")
+    return vertices, edge_pairs(pairs), n
+
+
 class SourceEdges:
     """Edges cached for a loop that joins them on ``src`` in every round.
 
@@ -137,26 +162,24 @@ def pagerank(
     ``rounds`` rounds when given, otherwise until no rank moves more than
     ``tol`` (raising after ``max_rounds``).
     """
-    names, pairs = numbered(edges)
-    n_vertices = names.count()
-    cells = EdgeCells(transition_weights(pairs), n_vertices)
+    vertices, pairs, n = numbered_senders(edges)
+    cells = EdgeCells(pairs.select("src", "dst", F.col("mult").cast("double").alias("w")), n)
 
-    def update(arrived, rank, kept):
-        new = reset + (1.0 - reset) * arrived
-        return new, kept, np.abs(new - rank).max(initial=0.0)
+    # A vertex sends its rank divided by its out-degree, which it keeps.
+    def update(arrived, sent, out_deg):
+        new, shares = reset + (1.0 - reset) * arrived, np.maximum(out_deg, 1.0)
+        return new / shares, out_deg, np.abs(new - sent * shares).max(initial=0.0)
 
     limit = rounds if rounds is not None else max_rounds
-    start = names.select("id", F.lit(1.0).alias("sent"), F.lit(0.0).alias("kept"))
+    shares = F.greatest("out_deg", F.lit(1))
+    start = vertices.select("id", (1.0 / shares).alias("sent"), F.col("out_deg").alias("kept"))
     ranks, converged = cells.run(start, update, F.max("measure"), lambda moved, _: rounds is None and moved <= tol, limit)
     cells.release()
     if rounds is None and not converged:
         raise NotConvergedError(f"PageRank did not reach tolerance {tol} in {max_rounds} rounds")
-    state = ranks.select("id", F.col("sent").alias("rank"))
-    total = state.agg(F.sum("rank").alias("__t"))
-    result = cut_lineage(state.join(names, "id").crossJoin(F.broadcast(total)).select(
-        F.col("name").alias("id"), (F.col("rank") * F.lit(float(n_vertices)) / F.col("__t")).alias("rank")
-    ))
-    return result
+    state = cut_lineage(ranks.join(vertices, "id").select("name", (F.col("sent") * shares).alias("rank")))
+    total = state.agg((F.count(F.lit(1)) / F.sum("rank")).alias("__scale"))
+    return cut_lineage(state.crossJoin(F.broadcast(total)).select(F.col("name").alias("id"), (F.col("rank") * F.col("__scale")).alias("rank")))
 
 
 def personalized_pagerank(edges: DataFrame, sources: DataFrame, alpha: float = 0.85, tol: float = 1e-5) -> DataFrame:

@@ -262,3 +262,16 @@ def test_ranks_from_many_cells_of_edges(spark, monkeypatch):
     exact = exact_personalized(pairs, "u3")
     assert all(r.score == pytest.approx(exact[r.name], rel=0.01) for r in scores)
     assert {r.name for r in scores} >= {v for v, score in exact.items() if score >= 1e-4}
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_senders_are_numbered_without_sorting_names(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(G, "DEFAULT_BROADCAST_ROWS", broadcast_rows)
+    pairs = [(f"u{i % 40}", f"u{i * i % 57}") for i in range(300)]
+    vertices, numbered_pairs, n = G.numbered_senders(edges_df(spark, pairs).repartition(5))
+    rows = vertices.collect()
+    name = {r.id: r.name for r in rows}
+    assert len(name) == len(rows) and 1 <= min(name) and max(name) == n
+    assert {r.name: r.out_deg for r in rows} == {v: sum(s == v for s, _ in pairs) for pair in pairs for v in pair}
+    assert {(name[r.src], name[r.dst]): r.mult for r in numbered_pairs.collect()} == {p: pairs.count(p) for p in pairs}
+    assert follows.user_pagerank(edges_df(spark, pairs).limit(0)).count() == 0
