rating_prior_reception: take prior totals from running totals in one pass

Symptom: rating_prior_reception shuffled about twenty times the size of the ratings it read.
Evidence: On 7 million ratings (0.04 GB) it wrote 778 MB and read 857 MB of shuffle. Two marks for every rated second were grouped by day, joined with day totals, grouped again and joined back to the ratings.
Fix: totals_before now adds its totals to the rows it is given. Both ends of a range are running totals over one sort by key and time, so nothing is joined back. Keys with over 100,000 rows are cut into stretches as long as the range, each with the rows of the stretch before, so that several tasks share them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1394 -> 406 s, shuffle 8.14 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 906 -> 403 MB; at 6 GB of input CPU 7400 -> 1993 s, shuffle 48.49 -> 9.75 GB, spill 0.07 -> 0.40 GB, read 4.40 -> 4.40 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 1074 -> 671 MB; with hot keys, at 1 GB of input CPU 1258 -> 397 s, shuffle 7.82 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 906 -> 403 MB.

@@ -1,35 +1,37 @@
-"""Joins on time ranges, as running totals in short stretches of time."""
+"""Totals over time ranges, as differences of running totals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY = 86_400
+from kestrel.operators.joins import MOST_ROWS_OF_A_KEY, join_small
 
 
-def totals_before(rows: DataFrame, key: str, time: str, value: str, width: int) -> DataFrame:
-    """(key, time, n_prior, sum_prior): count and sum of ``value`` over the key's rows of the ``width`` seconds before.
+def totals_before(rows: DataFrame, key: str, time: str, value: str, width: int, most: int = MOST_ROWS_OF_A_KEY) -> DataFrame:
+    """``rows`` with n_prior and sum_prior: count and sum of ``value`` over the key's rows of the ``width`` seconds before.
 
-    One row for each key and second of ``rows``.  Rows of that second itself do
-    not count, those exactly ``width`` seconds older do.
+    Rows of the same second do not count, those exactly ``width`` seconds older
+    do.  Rows without a key or time are left out.
 
     What lies in a range is what lies before its end less what lies before its
-    start.  So each second asks for two running totals.  They are kept by key
-    and day, on top of the totals of the days before, and a day has at most
-    86,400 seconds, so a key with any number of rows spreads over many tasks.
+    start.  Both are running totals over one sorted pass, so a range with many
+    rows costs no more than an empty one.  A key with more than ``most`` rows is
+    cut into stretches of ``width`` seconds, which different tasks can take.
+    Each stretch also gets the rows of the one before, where its ranges begin.
     """
-    seconds = rows.groupBy(key, time).agg(F.count(F.lit(1)).alias("n"), F.sum(value).alias("v"))
-    end = F.struct(F.col(time).alias("at"), F.lit(1).alias("sign"), F.col("n"), F.col("v"))
-    zero = F.lit(0).cast("long").alias("n"), F.lit(0).cast(seconds.schema["v"].dataType).alias("v")
-    start = F.struct((F.col(time) - width).alias("at"), F.lit(-1).alias("sign"), *zero)
-    marks = seconds.select(key, time, F.inline(F.array(end, start))).withColumn("day", F.floor(F.col("at") / DAY))
-
-    earlier_today = Window.partitionBy(key, "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    running = marks.select(key, time, "day", "sign", *(F.coalesce(F.sum(c).over(earlier_today), F.lit(0)).alias(c) for c in "nv"))
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = marks.groupBy(key, "day").agg(F.sum("n").alias("day_n"), F.sum("v").alias("day_v"))
-    days = days.select(key, "day", *(F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(c) for c in ("day_n", "day_v")))
-    return running.join(days, [key, "day"]).groupBy(key, time).agg(
-        F.sum(F.col("sign") * (F.col("n") + F.col("day_n"))).alias("n_prior"), F.sum(F.col("sign") * (F.col("v") + F.col("day_v"))).alias("sum_prior")
-    )
+    rows = rows.dropna(subset=[key, time])
+    busy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > most).select(key, F.lit(True).alias("busy"))
+    own = F.floor(F.col(time) / width)
+    stretches = F.when(F.col("busy"), F.array(own, own + 1)).otherwise(F.array(F.lit(None).cast("bigint")))
+    dealt = join_small(rows, busy, key, "left").select(*rows.columns, F.explode(stretches).alias("stretch"))
+
+    def total(of: Column, age: int) -> Column:
+        """``of`` the rows that are at least ``age`` seconds older."""
+        older = Window.partitionBy(key, "stretch").orderBy(time).rangeBetween(Window.unboundedPreceding, -age)
+        return F.coalesce(of.over(older), F.lit(0))
+
+    n, v = F.count(F.lit(1)), F.sum(value)
+    return dealt.select(
+        "*", (total(n, 1) - total(n, width + 1)).alias("n_prior"), (total(v, 1) - total(v, width + 1)).alias("sum_prior")
+    ).filter(F.col("stretch").isNull() | (F.col("stretch") == own)).drop("stretch")

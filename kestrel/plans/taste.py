@@ -187,8 +187,7 @@ FROM o LEFT JOIN movies m ON m.movie_id = similar_id WHERE position <= 10
 def rating_prior_reception(ratings: DataFrame, width: int = MONTH) -> DataFrame:
     """Every valid rating with the number and mean of its movie's valid ratings in the ``width`` seconds before it."""
     valid = valid_ratings(ratings).select("user_id", "movie_id", "ts", "rating")
-    prior = totals_before(valid, "movie_id", "ts", "rating", width)
-    return valid.join(prior, ["movie_id", "ts"]).select(
+    return totals_before(valid, "movie_id", "ts", "rating", width).select(
         "user_id", "movie_id", "ts", "rating", "n_prior", F.try_divide("sum_prior", "n_prior").alias("mean_prior")
     )
 

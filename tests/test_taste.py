@@ -8,6 +8,7 @@ from statistics import mean
 import pytest
 from sql_comparison import compare_with_sql
 
+from kestrel.operators.time_ranges import totals_before
 from kestrel.plans import bias_model, taste
 from kestrel.sources import tables
 
@@ -57,3 +58,21 @@ def test_similar_movies(spark, sf001, odd, monkeypatch, tile, users):
 def test_prior_reception(spark, sf001, odd):
     for data in (sf001, odd):
         compare_with_sql(taste.rating_prior_reception_job(spark, data), data, taste.RATING_PRIOR_RECEPTION_SQL)
+
+
+@pytest.mark.parametrize("most", [3, 1000])
+def test_totals_before_with_busy_missing_and_repeated_keys(spark, most):
+    times = [-21, -11, -1, 0, 0, 9, 10, 10, 11, 20, 21, 55]
+    rows = [(1, t, float(i)) for i, t in enumerate(times)] + [(2, 5, 1.0), (2, 15, None), (2, 16, 4.0), (None, 5, 2.0), (2, None, 3.0), (2, 16, 4.0)]
+    found = totals_before(spark.createDataFrame(rows, "k long, t long, v double"), "k", "t", "v", 10, most)
+    expected = []
+    for k, t, v in (r for r in rows if None not in r[:2]):
+        prior = [y or 0.0 for a, b, y in rows if a == k and b is not None and t - 10 <= b < t]
+        expected.append((k, t, v, len(prior), sum(prior)))
+    order = lambda r: tuple((x is None, x) for x in r)
+    assert sorted((tuple(r) for r in found.collect()), key=order) == sorted(expected, key=order)
+
+
+def test_prior_reception_moves_each_rating_once(spark, sf001):
+    plan = taste.rating_prior_reception_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
