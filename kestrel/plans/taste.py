@@ -21,10 +21,12 @@ from kestrel.sources import tables
 
 # Movies whose factors are sent to all tasks at a time.
 MOVIES_AT_A_TIME = 50_000
-# Users scored at a time, and users and movies of one matrix product.
+# Users scored at a time.
 USERS_AT_A_TIME = 200
-USERS_IN_A_SLICE = 20_000
-MOVIES_IN_A_TILE = 512
+# Users and movies whose ratings one task compares, and users of one matrix product there.
+USERS_IN_A_SLICE = 50_000
+MOVIES_IN_A_TILE = 768
+USERS_IN_A_PRODUCT = 2_000
 MONTH = 30 * 86_400
 
 
@@ -126,41 +128,54 @@ def similar_movies(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFr
     Users are dealt into slices and movies into tiles.  Each task multiplies
     the rating matrices of two tiles over one slice, so the work of a user who
     rated everything spreads over all pairs of tiles, and rows leave a task
-    only for pairs of movies.  Sums of products of whole stars are exact.
+    only for pairs of movies.  A rating is sent once for each tile, so tiles
+    are large, and a task fills its matrices for a few users at a time.  Sums
+    of products of whole stars are exact.  Ratings without a user count in a
+    movie's norm only.
     """
     current = cut_lineage(latest_user_ratings(ratings).select("user_id", "movie_id", "rating"))
     norms = current.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"))
     numbers, size = settle(ordered_index(norms, [], ["movie_id"], out="number"))
-    tiles = 1 + size["n"] // MOVIES_IN_A_TILE
+    tiles = max(1, -(-size["n"] // MOVIES_IN_A_TILE))
+    width, at_a_time = max(1, -(-size["n"] // tiles)), USERS_IN_A_PRODUCT
     slices = 1 + current.select("user_id").distinct().count() // USERS_IN_A_SLICE
-    tile = F.floor(F.col("number") / MOVIES_IN_A_TILE).cast("int")
-    dealt = join_small(current, numbers.select("movie_id", "number"), "movie_id").select(
-        F.pmod(F.xxhash64("user_id"), F.lit(slices)).alias("slice"), "user_id", "number", F.col("rating").cast("float"), tile.alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other"),
-    ).withColumns({"a": F.least("tile", "other"), "b": F.greatest("tile", "other")})
-    width = MOVIES_IN_A_TILE
+    place = numbers.select("movie_id", (F.col("number") - 1).cast("int").alias("place"))
+    tile, other = F.floor(F.col("place") / width).cast("int"), F.col("other")
+    dealt = join_small(current.dropna(subset=["user_id"]), place, "movie_id").select(
+        "user_id", "place", F.col("rating").cast("tinyint"), F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))).alias("other")
+    ).select(
+        F.pmod(F.xxhash64("user_id"), F.lit(slices)).cast("int").alias("slice"), F.least(tile, other).alias("a"), F.greatest(tile, other).alias("b"),
+        "user_id", "place", "rating",
+    )
 
     def multiply(group: pd.DataFrame) -> pd.DataFrame:
-        user = pd.factorize(group["user_id"])[0]
         a, b = group["a"].iloc[0], group["b"].iloc[0]
-        sides = []
-        for t in (a, b):
-            matrix, here = np.zeros((user.max() + 1, width), np.float32), (group["tile"] == t).to_numpy()
-            matrix[user[here], group["number"].to_numpy()[here] - t * width] = group["rating"].to_numpy()[here]
-            sides.append(matrix)
-        products, common = sides[0].T @ sides[1], (sides[0] > 0).astype(np.float32).T @ (sides[1] > 0).astype(np.float32)
+        user, place, rating = pd.factorize(group["user_id"])[0], group["place"].to_numpy(), group["rating"].to_numpy()
+        products, common = np.zeros((2, width, width), np.float32)
+        for start in range(0, user.max() + 1, at_a_time):
+            some = (user >= start) & (user < start + at_a_time)
+            sides = []
+            for t in (a, b):
+                matrix, here = np.zeros((at_a_time, width), np.float32), some & (place // width == t)
+                matrix[user[here] - start, place[here] - t * width] = rating[here]
+                sides.append(matrix)
+            products += sides[0].T @ sides[1]
+            common += (sides[0] > 0).astype(np.float32).T @ (sides[1] > 0).astype(np.float32)
         first, second = np.nonzero(np.triu(common, 1) if a == b else common)
         return pd.DataFrame({
-            "first": first + a * width, "second": second + b * width, "product": products[first, second].astype(float), "common": common[first, second].astype(int),
+            "first": (first + a * width).astype(np.int32), "second": (second + b * width).astype(np.int32),
+            "product": products[first, second].astype(np.int32), "common": common[first, second].astype(np.int32),
         })
 
-    pairs = dealt.groupBy("slice", "a", "b").applyInPandas(multiply, "first bigint, second bigint, product double, common bigint")
+    # Few rows make much work here.  With more partitions than pairs of tiles, tasks seldom get two of them.
+    grid = ["slice", "a", "b"]
+    pairs = dealt.repartition(2 * slices * tiles * (tiles + 1), *grid).groupBy(*grid).applyInPandas(multiply, "first int, second int, product int, common int")
     if slices > 1:
         pairs = pairs.groupBy("first", "second").agg(F.sum("product").alias("product"), F.sum("common").alias("common"))
     for end in ("first", "second"):
-        pairs = join_small(pairs, numbers.select(F.col("number").alias(end), F.col("movie_id").alias(f"{end}_id"), F.col("norm").alias(f"{end}_norm")), end)
+        pairs = join_small(pairs, numbers.select((F.col("number") - 1).cast("int").alias(end), F.col("movie_id").alias(f"{end}_id"), F.col("norm").alias(f"{end}_norm")), end)
     similarity = F.col("product") / (F.col("first_norm") * F.col("second_norm"))
-    both = pairs.select(similarity.alias("similarity"), F.col("common").alias("n_common"), F.inline(F.array(*(
+    both = pairs.select(similarity.alias("similarity"), F.col("common").cast("bigint").alias("n_common"), F.inline(F.array(*(
         F.struct(F.col(f"{x}_id").alias("movie_id"), F.col(f"{y}_id").alias("similar_id")) for x, y in (("first", "second"), ("second", "first"))
     ))))
     top = top_k_per_group(both, ["movie_id"], [F.desc(F.round("similarity", 9)), F.asc("similar_id")], k)

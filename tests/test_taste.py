@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from statistics import mean
 
@@ -55,6 +56,23 @@ def test_similar_movies(spark, sf001, odd, monkeypatch, tile, users):
     compare_with_sql(taste.similar_movies_job(spark, data), data, taste.SIMILAR_MOVIES_SQL)
 
 
+def test_similar_movies_without_users_or_movies(spark, monkeypatch):
+    """Ratings without a user lengthen a movie's norm but link no movies; each task gets only what it multiplies."""
+    monkeypatch.setattr(taste, "MOVIES_IN_A_TILE", 2)
+    monkeypatch.setattr(taste, "USERS_IN_A_PRODUCT", 2)
+    rows = [(1, 1, 5.0), (1, 2, 4.0), (1, 2, 4.0), (2, 1, 3.0), (2, 2, 2.0), (3, 2, 5.0), (3, 3, 1.0), (None, 1, 4.0), (None, 3, 5.0), (3, None, 2.0), (4, 3, None)]
+    ratings = spark.createDataFrame([(u, m, r, 7) for u, m, r in rows], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(1, "one"), (2, "two")], "movie_id long, title string")
+    found = taste.similar_movies(ratings, movies)
+    sent = re.search(r"FlatMapGroupsInPandas.*?multiply\((.*?)\)", found._jdf.queryExecution().executedPlan().toString()).group(1)
+    assert [c.split("#")[0].strip() for c in sent.split(",")] == ["slice", "a", "b", "user_id", "place", "rating"]
+    near, far = 26 / (50 * 45) ** 0.5, 5 / (45 * 26) ** 0.5
+    assert sorted((r.movie_id, r.position, r.similar_id, r.similar_title, round(r.similarity, 9), r.n_common) for r in found.collect()) == [
+        (1, 1, 2, "two", round(near, 9), 2), (2, 1, 1, "one", round(near, 9), 2), (2, 2, 3, None, round(far, 9), 1), (3, 1, 2, "two", round(far, 9), 1),
+    ]
+    assert taste.similar_movies(ratings.limit(0), movies).count() == 0
+
+
 def test_prior_reception(spark, sf001, odd):
     for data in (sf001, odd):
         compare_with_sql(taste.rating_prior_reception_job(spark, data), data, taste.RATING_PRIOR_RECEPTION_SQL)
