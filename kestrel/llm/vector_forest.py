vector_forest: mark the vectors a search meets instead of hashing them

Symptom: The nearest-neighbour search of vector_forest used far more CPU per GB than its other steps.
Evidence: On 51,282 vectors (0.02 GB) Python took 1551 of 1788 task seconds per GB. A profile of one block put nearly all of it in the walk over prefix lengths: about a third went into hashing row numbers to drop repeats, and long prefixes shared by fewer than k vectors were each walked through as well.
Fix: Rows met at a prefix length are marked in an array of flags, which drops repeats by itself. The walk starts at the longest prefix that can bring in k vectors; those that share a longer one are among them. The same vectors are looked at and the search ends at the same place.
Effect: at 0.6 GB of input CPU 193 -> 164 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7491 -> 3941 s, shuffle 6.63 -> 6.63 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 93 -> 48 s, peak JVM execution memory of a task 227 -> 227 MB; with hot keys, at 0.6 GB of input CPU 166 -> 127 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -44,8 +44,8 @@ class Forest:
         rest = np.sqrt(np.maximum(0, 1 - (norms / self.largest) ** 2))
         self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, trees * BITS)).astype(np.float32)
         codes = self._codes(np.c_[vectors / self.largest, rest])
-        self.order = np.argsort(codes, 0, kind="stable").T.copy()
-        self.sorted = np.take_along_axis(codes.T, self.order, 1)
+        order = np.argsort(codes, 0, kind="stable").T.copy()
+        self.order, self.sorted = list(order), np.take_along_axis(codes.T, order, 1)
 
     def _codes(self, points: np.ndarray) -> np.ndarray:
         bits = np.packbits(points.astype(np.float32) @ self.planes > 0, axis=1)
@@ -71,18 +71,20 @@ class Forest:
         return low, high
 
     def _one(self, query_id, query, length, low, high, k, miss):
-        met = np.zeros(len(self.ids), bool)
-        met[np.flatnonzero(self.ids == query_id)] = True
+        met = self.ids == query_id
         found, scores = np.zeros(0, np.intp), np.zeros(0, np.float32)
         single = query.astype(np.float32)
         sizes = (high - low).sum(1)
-        for n in range(int(np.flatnonzero(sizes)[-1]), -1, -1):
+        # Longer prefixes than this one cannot bring in k vectors, and all that share them share this one.
+        enough = np.flatnonzero(sizes >= k)
+        for n in range(int(enough[-1]) if len(enough) else 0, -1, -1):
             if n < BITS and sizes[n] == sizes[n + 1] and n:
                 continue
-            near = np.concatenate([self.order[t, low[n, t] : high[n, t]] for t in range(self.trees if n else 1)])
-            near = np.unique(near[~met[near]])
+            near = np.zeros(len(self.ids), bool)
+            near[np.concatenate([tree[i:j] for tree, i, j in zip(self.order, low[n].tolist(), high[n].tolist())]) if n else slice(None)] = True
+            near = np.flatnonzero(near & ~met)
             met[near] = True
-            found, scores = np.concatenate([found, near]), np.concatenate([scores, self.single[near] @ single])
+            found, scores = np.concatenate([found, near]), np.concatenate([scores, self.single.take(near, 0) @ single])
             if len(found) < k:
                 continue
             worst = np.partition(scores, -k)[-k]

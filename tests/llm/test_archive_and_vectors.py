@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from kestrel.llm.vector_forest import nearest_vectors
+from kestrel.llm.vector_forest import Forest, nearest_vectors
 from kestrel.llm.web_archive import add_chunked_framing, payload_digest, read_archive, remove_chunked_framing, restored, write_archive
 
 
@@ -56,3 +56,16 @@ def test_neighbours_against_brute_force(spark):
     assert np.mean(hits) >= 0.9
     assert [i for i, _ in found[100]] == list(range(101, 121))
     assert nearest_vectors(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_search_that_may_miss_nothing_finds_the_nearest():
+    vectors = np.random.default_rng(5).integers(-3, 4, (300, 6)).astype(float)
+    vectors[:40], vectors[:, 0] = vectors[0], 1
+    ids = np.arange(300) * 7
+    forest = Forest(ids, vectors)
+    for k in (1, 20, 299, 20_000):
+        expected = []
+        for i in (0, 39, 40, 299):
+            scores = vectors @ vectors[i]
+            expected += [(ids[i], ids[j], scores[j]) for j in [j for j in np.lexsort((ids, -scores)) if j != i][:k]]
+        assert forest.search(ids[[0, 39, 40, 299]], vectors[[0, 39, 40, 299]], k, miss=0) == expected
